@@ -153,7 +153,8 @@ def coerce_number(col: ColumnOrName, markers: Sequence[str] = ("?",)) -> Column:
     """Text to double: markers and junk to null, thousands separators removed, NaN to null."""
     c = F.trim(_c(col).cast("string"))
     c = F.regexp_replace(c, r"[,\s]", "")
-    c = F.when(c.isin(*markers) | (c == ""), None).otherwise(c)
+    bad = (c == "") if not markers else (c.isin(*markers) | (c == ""))
+    c = F.when(bad, None).otherwise(c)
     d = c.try_cast("double")
     return F.when(F.isnan(d), None).otherwise(d)
 
