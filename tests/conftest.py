@@ -25,3 +25,8 @@ def root():
 @pytest.fixture(scope="session")
 def small_root():
     return data_root("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_root():
+    return data_root("odd")
