@@ -8,6 +8,7 @@ their declared width.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fieldwork.session import pin_time_zone
@@ -62,3 +63,47 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one raw table from ``root`` with its declared schema."""
     pin_time_zone(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+
+
+def replace_dates(spark: SparkSession, rows: DataFrame, location: str, table: str, dates: list,
+                  date_col: str = "obs_date") -> DataFrame:
+    """Repeatable reload of a date-partitioned Parquet table at ``location``.
+
+    Every listed date ends up holding exactly the ``rows`` of that date (none
+    if there are none); other dates are untouched; running it again changes
+    nothing.  Dates with new rows are replaced by a dynamic partition
+    overwrite; a listed date without new rows is overwritten with an empty
+    result (a static partition overwrite), which removes its old rows.
+    Returns the table's rows of the listed dates.
+    """
+    cols = [c for c in rows.columns if c != date_col]
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields
+                       if f.name != date_col)
+    date_type = rows.schema[date_col].dataType.simpleString()
+    # An empty append makes sure the table folder exists; it adds no rows.
+    rows.select(*cols, date_col).limit(0).write.mode("append").partitionBy(date_col).parquet(location)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({schema}, `{date_col}` {date_type}) USING parquet "
+              f"PARTITIONED BY (`{date_col}`) LOCATION '{location}'")
+    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    listed = [F.lit(d).cast(date_type) for d in dates]
+    fresh = rows.filter(F.col(date_col).isin(*listed)).select(*cols, date_col)
+    with_rows = {r[0] for r in fresh.select(date_col).distinct().collect()}
+    if with_rows:
+        key = "spark.sql.sources.partitionOverwriteMode"
+        before = spark.conf.get(key, "static")
+        spark.conf.set(key, "dynamic")
+        try:
+            fresh.write.insertInto(table, overwrite=True)
+        finally:
+            spark.conf.set(key, before)
+    empty_view = f"{table}_no_rows"
+    rows.select(*cols).limit(0).createOrReplaceTempView(empty_view)
+    for d in dates:
+        d_value = spark.range(1).select(F.lit(d).cast(date_type).alias("d")).first()[0]
+        if d_value not in with_rows:
+            literal = f"DATE'{d_value}'" if date_type == "date" else f"'{d_value}'"
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (`{date_col}` = {literal}) "
+                      f"SELECT {', '.join(f'`{c}`' for c in cols)} FROM {empty_view}")
+    spark.catalog.dropTempView(empty_view)
+    spark.sql(f"REFRESH TABLE {table}")
+    return spark.table(table).filter(F.col(date_col).isin(*listed))
