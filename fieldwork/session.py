@@ -8,21 +8,25 @@ with the session time zone pinned to UTC; that keeps timestamp arithmetic
 from __future__ import annotations
 
 import os
+import shutil
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "fieldwork") -> SparkSession:
+                  app_name: str = "fieldwork", driver_memory: str = "8g") -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume.
 
-    On a cluster the master and shuffle partitions come from the submit
-    configuration; these defaults suit a single machine.
+    On a cluster the master, memory and shuffle partitions come from the
+    submit configuration; these defaults suit a single machine, where the
+    driver JVM also runs every task and so needs more than the 1 GiB default.
     """
     return (
         SparkSession.builder.master(master)
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -41,6 +45,35 @@ def pin_time_zone(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers.
+
+    Pandas UDFs and ``mapInPandas`` functions defined here are pickled by
+    reference, so executors must be able to import ``fieldwork``.  When it is
+    not already on the workers' path (installed, or passed with
+    ``--py-files``) a zip of the package is added with ``addPyFile``, once per
+    application; Spark copies it to every executor.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    _SHIPPED.add(app)
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(pkg_dir)
+    on_path = [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if any(os.path.abspath(p) == root for p in on_path):
+        return
+    if any(os.path.basename(f).startswith("fieldwork") for f in sc.getConf().get("spark.submit.pyFiles", "").split(",")):
+        return
+    staging = tempfile.mkdtemp(prefix="fieldwork-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "fieldwork"), "zip", root_dir=root, base_dir="fieldwork")
+    sc.addPyFile(archive)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for lineage cuts and job state.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fieldwork.session import pin_time_zone
+from fieldwork.session import pin_time_zone, ship_package
 
 S, D, L, I, TS, DT, SH, B = (T.StringType(), T.DoubleType(), T.LongType(), T.IntegerType(),
                              T.TimestampType(), T.DateType(), T.ShortType(), T.BooleanType())
@@ -62,6 +62,7 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one raw table from ``root`` with its declared schema."""
     pin_time_zone(spark)
+    ship_package(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
