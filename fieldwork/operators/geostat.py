@@ -9,9 +9,10 @@ ordinary kriging onto grid cells.
   only points that could still beat it are paired.
 * The spherical model is fitted per day in Spark by closed-form least
   squares over candidate ranges (one row per day and candidate).
-* Kriging solves one small system per target cell: each cell carries its k
-  neighbours as an array (bounded by k), and the systems of a whole Arrow
-  batch are solved together with NumPy inside ``mapInPandas``.
+* Kriging solves one small system per target cell: the exact tile-grouped
+  k-NN search (:mod:`fieldwork.operators.local_regression`) hands each tile's
+  cells and candidate points to NumPy, which stacks the systems and solves
+  them together.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldwork.operators.spatial import nearest_neighbors
+from fieldwork.operators.local_regression import knn_reduce
 
 # Lag (bin width) and kriging cell size in degrees.
 LAG = 0.099048
@@ -179,33 +180,63 @@ def _solve_batch(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"value": out})
 
 
+def _krige(q: pd.DataFrame, p: pd.DataFrame, idx: np.ndarray, dist: np.ndarray) -> np.ndarray:
+    """Kriged value of every query from its neighbours (a k-NN reducer).
+
+    Queries with a full neighbour set are solved together as one stacked
+    ``(n, k+1, k+1)`` system; the rest (fewer neighbours, or a singular
+    stack) one by one.
+    """
+    n, m = idx.shape
+    out = np.full(n, np.nan)
+    px, py, pv = (p[c].to_numpy(float) for c in ("x", "y", "v"))
+    nug, psill, rng = (q[c].to_numpy(float) for c in ("nugget", "psill", "range"))
+    flat = (psill <= 0) & (nug <= 0)
+    full = (idx >= 0).all(axis=1) & ~flat
+    if full.any() and m:
+        i = idx[full]
+        nx, ny, nv = px[i], py[i], pv[i]
+        g = (nug[full][:, None, None], psill[full][:, None, None], rng[full][:, None, None])
+        a = np.ones((len(i), m + 1, m + 1))
+        a[:, :m, :m] = _gamma(np.hypot(nx[:, :, None] - nx[:, None, :], ny[:, :, None] - ny[:, None, :]), *g)
+        a[:, m, m] = 0.0
+        b = np.ones((len(i), m + 1))
+        b[:, :m] = _gamma(dist[full], *(x[:, :, 0] for x in g))
+        try:
+            w = np.linalg.solve(a, b[..., None])[..., 0]
+            out[full] = (w[:, :m] * nv).sum(axis=1)
+        except np.linalg.LinAlgError:
+            full = np.zeros(n, bool)
+    for r in np.flatnonzero(~full):
+        sel = idx[r][idx[r] >= 0]
+        if len(sel) == 0:
+            continue
+        if flat[r]:
+            out[r] = float(np.mean(pv[sel]))
+            continue
+        rows = pd.DataFrame({"nx": [px[sel]], "ny": [py[sel]], "nv": [pv[sel]], "tx": [q["x"].iloc[r]],
+                             "ty": [q["y"].iloc[r]], "nugget": [nug[r]], "psill": [psill[r]], "range": [rng[r]]})
+        out[r] = _solve_batch(rows)["value"].iloc[0]
+    return out
+
+
 def ordinary_kriging(points: DataFrame, targets: DataFrame, model: DataFrame, k: int = 12,
                      key: str = "obs_date", target_keys: Sequence[str] = ("row", "col")) -> DataFrame:
     """Kriged value at every target of every key that has a fitted model.
 
     ``points``: ``key, pid, x, y, v``; ``targets``: ``key, target_keys, tx,
-    ty``; ``model``: ``key, nugget, psill,
-    range``.  Returns ``key, target_keys, value``.
+    ty``; ``model``: ``key, nugget, psill, range``.  Returns ``key,
+    target_keys, value``.  The k nearest points come from the tile-grouped
+    exact search, which solves each tile's systems in NumPy.
     """
     tk = list(target_keys)
-    qs = targets.withColumn("tid", F.concat_ws(":", *[F.col(c).cast("string") for c in tk]))
-    nn = nearest_neighbors(qs.select(key, "tid", F.col("tx").alias("x"), F.col("ty").alias("y")),
-                           points.select(key, "pid", "x", "y"), "tid", "pid", ["x", "y"], k, keys=[key])
-    pv = points.select(key, F.col("pid").cast("string").alias("neighbor"), F.col("x").alias("px"),
-                       F.col("y").alias("py"), "v")
-    arr = nn.join(pv, [key, "neighbor"]).groupBy(key, "tid").agg(
-        F.sort_array(F.collect_list(F.struct("rank", "px", "py", "v"))).alias("n"))
-    rows = arr.join(qs, [key, "tid"]).join(model, key).select(
-        key, *tk, "tx", "ty", "nugget", "psill", "range",
-        F.col("n.px").alias("nx"), F.col("n.py").alias("ny"), F.col("n.v").alias("nv"))
-
-    def solve(batches):
-        for pdf in batches:
-            res = _solve_batch(pdf)
-            yield pd.concat([pdf[[key, *tk]].reset_index(drop=True), res], axis=1)
-
-    schema = rows.select(key, *tk).schema.add("value", "double")
-    return rows.mapInPandas(solve, schema)
+    qs = targets.join(model, key).select(
+        key, F.concat_ws(":", *[F.col(c).cast("string") for c in tk]).alias("qid"),
+        F.col("tx").alias("x"), F.col("ty").alias("y"), "nugget", "psill", "range")
+    est = knn_reduce(points.select(key, "pid", "x", "y", "v"), qs, [key], k, _krige)
+    parts = F.split("qid", ":")
+    types = dict(targets.dtypes)
+    return est.select(key, *[parts[i].cast(types[c]).alias(c) for i, c in enumerate(tk)], "value")
 
 
 def cell_frame(points: DataFrame, cell: float = LAG) -> tuple[float, float, int, int]:
