@@ -19,13 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldwork.llm.partial_sums import SCHEMA, partial_table, summed_table
 from fieldwork.llm.text import ALPHANUMERIC, VISIBLE, Block, blocks, find_words, hash_spans, mix
 from fieldwork.session import cut_lineage
 
 BUCKETS = 1 << 13
 DIMENSIONS = 24
-#: Buckets in one row of a partial table.
-SLICE = 256
 FEATURES = 3 * DIMENSIONS + 2
 
 
@@ -39,7 +38,7 @@ def _units(block: Block) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _partial_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums of neighbours' index vectors over a partition, in slices of buckets."""
+    """Sums of neighbours' index vectors over a partition."""
     table = np.zeros(BUCKETS * DIMENSIONS)
     for batch in batches:
         for block in blocks(batch.column(0)):
@@ -52,28 +51,12 @@ def _partial_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             for at, near in ((slice(None, -1), slice(1, None)), (slice(1, None), slice(None, -1))):
                 table += np.bincount((bucket[at] + plus[near])[together], minlength=len(table))
                 table -= np.bincount((bucket[at] + minus[near])[together], minlength=len(table))
-    slices = table.astype(np.float32).reshape(-1, SLICE * DIMENSIONS)
-    yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(slices))), pa.array([s.tobytes() for s in slices])], ["slice", "sums"])
-
-
-def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up partial slices as they stream by."""
-    total: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for key, sums in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            total[key] = total.get(key, 0) + np.frombuffer(sums, np.float32).astype(np.float64)
-    yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int64()),
-                                      pa.array([v.astype(np.float32).tobytes() for v in total.values()], pa.binary())], ["slice", "sums"])
+    yield partial_table(table)
 
 
 def word_vectors(docs: DataFrame, text_column: str = "text") -> np.ndarray:
     """Unit context vectors of all word buckets, summed over every text."""
-    sums = docs.select(text_column).mapInArrow(_partial_vectors, "slice long, sums binary") \
-        .repartition("slice").mapInArrow(_added, "slice long, sums binary")
-    table = np.zeros((BUCKETS // SLICE, SLICE * DIMENSIONS))
-    for key, part in sums.collect():  # one table of fixed size
-        table[key] += np.frombuffer(part, np.float32)
-    table = table.reshape(BUCKETS, DIMENSIONS)
+    table = summed_table(docs.select(text_column).mapInArrow(_partial_vectors, SCHEMA), (BUCKETS, DIMENSIONS))
     return (table / np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1e-9)).astype(np.float32)
 
 
