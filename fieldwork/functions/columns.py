@@ -1,5 +1,5 @@
 """Column -> Column functions.  All are native Spark expressions, so they stay
-inside whole-stage code generation and need no Python worker."""
+inside whole-stage code generation and stay in the JVM."""
 
 from __future__ import annotations
 
@@ -92,13 +92,13 @@ def parse_report_time(col: ColumnOrName) -> Column:
     """
     c = F.trim(_c(col))
     pattern = r"^(\d{1,2})/(\d{1,2})/(\d{2}|\d{4})\s+(\d{1,2}):(\d{2}):(\d{2})\s*([AaPp][Mm])$"
-    mon = F.regexp_extract(c, pattern, 1).cast("int")
-    day = F.regexp_extract(c, pattern, 2).cast("int")
+    mon = F.regexp_extract(c, pattern, 1).try_cast("int")
+    day = F.regexp_extract(c, pattern, 2).try_cast("int")
     yr_text = F.regexp_extract(c, pattern, 3)
-    year = F.when(F.length(yr_text) == 2, full_year(yr_text)).otherwise(yr_text.cast("int"))
-    hour12 = F.regexp_extract(c, pattern, 4).cast("int")
-    minute = F.regexp_extract(c, pattern, 5).cast("int")
-    second = F.regexp_extract(c, pattern, 6).cast("int")
+    year = F.when(F.length(yr_text) == 2, full_year(yr_text)).otherwise(yr_text.try_cast("int"))
+    hour12 = F.regexp_extract(c, pattern, 4).try_cast("int")
+    minute = F.regexp_extract(c, pattern, 5).try_cast("int")
+    second = F.regexp_extract(c, pattern, 6).try_cast("int")
     pm = F.upper(F.regexp_extract(c, pattern, 7)) == "PM"
     hour = F.when(hour12 == 12, F.when(pm, 12).otherwise(0)).otherwise(F.when(pm, hour12 + 12).otherwise(hour12))
     ok = c.rlike(pattern) & hour12.between(1, 12)
@@ -171,7 +171,8 @@ def csv_fields(col: ColumnOrName) -> Column:
     field become one quote.  Newlines inside a quoted field are kept.
     """
     c = _c(col)
-    parts = F.split(c, r',(?=(?:[^"]*"[^"]*")*[^"]*$)', -1)
+    # Each field starts at a comma and is read forward once; an unclosed quote takes the rest.
+    parts = F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(r',((?:[^,"]++|"[^"]*+(?:"|$))*+)'), 1)
     unquote = lambda x: F.when(x.rlike(r'(?s)^".*"$'),
                                F.regexp_replace(F.regexp_extract(x, r'(?s)^"(.*)"$', 1), '""', '"')
                                ).otherwise(x)

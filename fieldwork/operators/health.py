@@ -120,11 +120,11 @@ def replication_status(members: DataFrame) -> DataFrame:
     Field 0 may hold extra commas, so the fields are addressed from the end.
     """
     f = F.col("fields")
-    at = parse_report_time(F.element_at(f, -2))
+    at = parse_report_time(F.try_element_at(f, F.lit(-2)))
     days = elapsed_days(at, F.col("report_date"))
     return _kind(members, "DCReplication").select(
         "site_id", "report_date",
-        host_label(F.element_at(f, -6)).alias("host_a"), host_label(F.element_at(f, -5)).alias("host_b"),
+        host_label(F.try_element_at(f, F.lit(-6))).alias("host_a"), host_label(F.try_element_at(f, F.lit(-5))).alias("host_b"),
         days.alias("days"),
         _status(days, [(days >= 3, "Red"), (days == 2, "Yellow")], "Green").alias("status"))
 
@@ -132,24 +132,24 @@ def replication_status(members: DataFrame) -> DataFrame:
 def count_report(members: DataFrame) -> DataFrame:
     f = F.col("fields")
     return _kind(members, "ECRReport").select(
-        "site_id", "report_date", F.upper(F.trim(f[0])).alias("label"), host_label(f[1]).alias("host"),
-        F.trim(f[2]).try_cast("long").alias("count"))
+        "site_id", "report_date", F.upper(F.trim(F.get(f, 0))).alias("label"), host_label(F.get(f, 1)).alias("host"),
+        F.trim(F.get(f, 2)).try_cast("long").alias("count"))
 
 
 def certificate_status(members: DataFrame) -> DataFrame:
     """Days to expiry: > 180 Green, > 90 Yellow, else Red."""
     f = F.col("fields")
-    exp = parse_report_time(F.element_at(f, -4))
+    exp = parse_report_time(F.try_element_at(f, F.lit(-4)))
     days = elapsed_days(exp, F.col("report_date"))
     return _kind(members, "ServerCertStatus").select(
-        "site_id", "report_date", host_label(f[0]).alias("host"),
+        "site_id", "report_date", host_label(F.get(f, 0)).alias("host"),
         F.array_join(F.slice(f, 2, 5), ",").alias("issuer"), exp.alias("expires_at"), days.alias("days"),
         _status(days, [(days > 180, "Green"), (days > 90, "Yellow")], "Red").alias("status"))
 
 
 def _by_name(name: str) -> F.Column:
     pos = F.array_position(F.col("header_fields"), name)
-    return F.when(pos > 0, F.element_at(F.col("fields"), pos.cast("int")))
+    return F.when(pos > 0, F.get(F.col("fields"), pos.cast("int") - 1))
 
 
 def patch_status(members: DataFrame) -> DataFrame:
@@ -168,8 +168,8 @@ def disk_rows(members: DataFrame) -> DataFrame:
     f = F.col("fields")
     return _kind(members, "DiskSpace").select(
         "archive", "archive_name", "member", "line_no", "site_id", "report_date",
-        host_label(f[0]).alias("host"), F.trim(f[1]).alias("drive"), F.trim(f[2]).alias("label"),
-        F.trim(f[3]).try_cast("long").alias("size"), F.trim(f[4]).try_cast("long").alias("free"),
+        host_label(F.get(f, 0)).alias("host"), F.trim(F.get(f, 1)).alias("drive"), F.trim(F.get(f, 2)).alias("label"),
+        F.trim(F.get(f, 3)).try_cast("long").alias("size"), F.trim(F.get(f, 4)).try_cast("long").alias("free"),
         "first_landed_at")
 
 
@@ -208,8 +208,8 @@ def backup_rows(members: DataFrame) -> DataFrame:
     f = F.col("fields")
     return _kind(members, "Filesystem_Backup").select(
         "archive", "archive_name", "member", "line_no", "site_id", "report_date",
-        host_label(f[0]).alias("host"), F.trim(f[1]).alias("job"),
-        parse_report_time(f[3]).alias("attempted_at"), F.trim(F.element_at(f, -2)).alias("result"),
+        host_label(F.get(f, 0)).alias("host"), F.trim(F.get(f, 1)).alias("job"),
+        parse_report_time(F.get(f, 3)).alias("attempted_at"), F.trim(F.try_element_at(f, F.lit(-2))).alias("result"),
         "first_landed_at")
 
 
@@ -224,17 +224,15 @@ def backup_status(members: DataFrame, default_days: int = 6) -> DataFrame:
 
     The last success is the most recently read ``succeeded`` attempt of the
     same (host, site, job), reading in report date, archive and line order.
-    Before any success the key's first report date minus ``default_days``
-    stands in, as it does for every key seen for the first time.
+    Before any success, the attempt's own report date minus ``default_days``
+    stands in.
     """
     rows = backup_rows(members)
     ok = F.col("result") == "succeeded"
     w = Window.partitionBy("host", "site_id", "job").orderBy(*DISK_ORDER)
     prior = F.last(F.when(ok, F.col("attempted_at")), ignorenulls=True).over(
         w.rowsBetween(Window.unboundedPreceding, -1))
-    first_seen = F.first("report_date").over(w.rowsBetween(Window.unboundedPreceding, 0))
-    fallback = F.date_sub(first_seen, default_days).cast("timestamp")
-    last = F.coalesce(prior, fallback)
+    last = F.coalesce(prior, F.date_sub("report_date", default_days).cast("timestamp"))
     days = F.when(ok, F.lit(0)).otherwise(elapsed_days(F.col("attempted_at"), last)).cast("long")
     return rows.select("site_id", "report_date", "host", "job", "attempted_at", "result",
                        days.alias("days"), backup_age_status(days, ok).alias("status"))

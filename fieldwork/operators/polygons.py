@@ -4,7 +4,7 @@ others are holes).
 
 Point-in-polygon is a native higher-order-function expression (even-odd
 crossing count per ring), so it runs inside whole-stage code generation on
-the executors with no Python.  Rasterising tests only the cells whose
+the executors alone.  Rasterising tests only the cells whose
 centres fall inside a polygon's bounding box.
 """
 

@@ -167,11 +167,11 @@ def knn_votes(z: DataFrame, features=FEATURES, k: int = 5) -> DataFrame:
     """In-sample k-nearest-neighbour votes (each row is its own neighbour)."""
     nn = SP.nearest_neighbors(z, z, "subject_id", "subject_id", list(features), k,
                               tile_dims=list(features[:2]))
-    labels = z.select(F.col("subject_id").cast("string").alias("neighbor"), F.col("label").alias("nl"))
+    labels = z.select(F.col("subject_id").alias("neighbor"), F.col("label").alias("nl"))
     votes = nn.join(labels, "neighbor").groupBy("subject_id").agg(
         F.sum(F.when(F.col("nl") == 1, 1).otherwise(0)).cast("int").alias("votes"), F.count("*").alias("m"))
-    out = z.select(F.col("subject_id").cast("string").alias("subject_id"), "label").join(votes, "subject_id")
-    return out.select(F.col("subject_id").cast("long"), "label", "votes",
+    out = z.select("subject_id", "label").join(votes, "subject_id")
+    return out.select("subject_id", "label", "votes",
                       F.when(F.col("votes") * 2 > F.col("m"), 1).otherwise(0).cast("long").alias("predicted"))
 
 

@@ -49,7 +49,7 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by the session's Python workers.
+    """Make this package importable by the session's workers.
 
     Pandas UDFs and ``mapInPandas`` functions defined here are pickled by
     reference, so executors must be able to import ``fieldwork``.  When it is
@@ -84,6 +84,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = os.path.join(os.environ.get("TMPDIR", "/tmp"), f"fieldwork-ckpt-{uuid.uuid4().hex[:12]}")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)

@@ -9,12 +9,17 @@ a failure or restart rewrites exactly what it wrote before: the stream's
 checkpoint plus these folders give exactly-once results.
 
 * **Idempotent append.**  An archive registry (archive, first landing)
-  grows with every batch; lines of archives already registered are dropped,
-  so an archive that lands again adds nothing.
+  grows with every batch; lines that landed later than their archive's first
+  landing are copies and are dropped, so an archive that lands again adds
+  nothing.
+* **Archives spread over batches.**  When more lines of a first landing
+  arrive, the batches since the one that began the archive are worked out
+  again together with the new lines, and the new result takes their place.
+  The outcome is the same however the landed files fall into batches.
 * **Keyed state across runs.**  Disk health remembers, per (host, site,
   drive), the latest report date applied and the free space then; backup
-  age remembers, per (host, site, job), the latest report date applied, the
-  last successful attempt and the date the key was first seen.  Each batch
+  age remembers, per (host, site, job), the latest report date applied and
+  the last successful attempt.  Each batch
   writes a new full version of its state table; a batch reads the newest
   version written by an earlier batch.  State holds one small row per key.
 * **Late rows.**  A row whose report date is older than the latest one
@@ -32,7 +37,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from fieldwork.functions.columns import elapsed_days
 from fieldwork.operators import health as H
@@ -68,9 +72,26 @@ def _list_versions(spark: SparkSession, path: str) -> list[int]:
     return sorted(out)
 
 
-def _read_before(spark: SparkSession, path: str, batch_id: int, schema: str, latest_only: bool) -> DataFrame:
-    """Rows written by batches before ``batch_id`` (all of them, or the newest version)."""
-    versions = [v for v in _list_versions(spark, path) if v < batch_id]
+def _standing(spark: SparkSession, out: str, before: int | None = None) -> dict[int, int]:
+    """Batches whose results stand, newest first, each with the first batch that it replaces."""
+    written = _list_versions(spark, f"{out}/spans")
+    if before is not None:
+        written = [v for v in written if v < before]
+    if not written:
+        return {}
+    spans = spark.read.schema(f"{SPAN_SCHEMA}, batch_id long").option("basePath", f"{out}/spans").parquet(
+        *[f"{out}/spans/batch_id={v}" for v in written])
+    begins = {r["batch_id"]: r["begins"] for r in spans.collect()}  # one number a batch
+    standing, limit = {}, written[-1] + 1
+    for v in reversed(written):
+        if v < limit:
+            standing[v] = limit = begins[v]
+    return standing
+
+
+def _read_before(spark: SparkSession, out: str, table: str, batch_id: int, schema: str, latest_only: bool) -> DataFrame:
+    """Rows that stood before ``batch_id`` (all of them, or the newest version)."""
+    versions, path = sorted(_standing(spark, out, batch_id)), f"{out}/{table}"
     if not versions:
         return spark.createDataFrame([], schema)
     if latest_only:
@@ -82,18 +103,16 @@ def _write(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
-def read_all(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Everything every batch wrote under ``path``."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+def read_all(spark: SparkSession, out: str, table: str, schema: str) -> DataFrame:
+    """All rows of ``table`` that stand."""
+    return _read_before(spark, out, table, 1 << 62, schema, latest_only=False)
 
 
 REGISTRY_SCHEMA = "archive string, first_landed_at timestamp"
 DISK_STATE_SCHEMA = "host string, site_id string, drive string, last_date date, last_free long"
 BACKUP_STATE_SCHEMA = ("host string, site_id string, job string, last_date date, "
-                       "last_success timestamp, first_seen date")
+                       "last_success timestamp")
+SPAN_SCHEMA = "begins long"
 
 
 # ---------------------------------------------------------------- stateful steps
@@ -134,47 +153,60 @@ def backup_step(members: DataFrame, state: DataFrame,
     w = Window.partitionBy(*BACKUP_KEYS).orderBy(*READ_ORDER)
     prior = F.last(F.when(ok, F.col("attempted_at")), ignorenulls=True).over(
         w.rowsBetween(Window.unboundedPreceding, -1))
-    first_seen = F.coalesce(F.col("first_seen"),
-                            F.first("report_date").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    last = F.coalesce(prior, F.col("last_success"), F.date_sub(first_seen, default_days).cast("timestamp"))
+    last = F.coalesce(prior, F.col("last_success"), F.date_sub("report_date", default_days).cast("timestamp"))
     days = F.when(ok, F.lit(0)).otherwise(elapsed_days(F.col("attempted_at"), last)).cast("long")
-    on_time = (on_time.withColumn("_first_seen", first_seen).withColumn("days", days)
-               .withColumn("status", H.backup_age_status(days, ok)))
+    on_time = on_time.withColumn("days", days).withColumn("status", H.backup_age_status(days, ok))
     late = rows.filter(F.col("late")).select("site_id", "report_date", "host", "job", "result")
     agg = on_time.groupBy(*BACKUP_KEYS).agg(
         F.max("report_date").alias("batch_date"),
-        F.max_by(F.when(ok, F.col("attempted_at")), F.when(ok, F.struct(*READ_ORDER))).alias("batch_success"),
-        F.min("_first_seen").alias("batch_seen"))
+        F.max_by(F.when(ok, F.col("attempted_at")), F.when(ok, F.struct(*READ_ORDER))).alias("batch_success"))
     merged = agg.join(state, BACKUP_KEYS, "left").select(
         *BACKUP_KEYS, F.greatest("batch_date", "last_date").alias("last_date"),
-        F.coalesce("batch_success", "last_success").alias("last_success"),
-        F.coalesce("first_seen", "batch_seen").alias("first_seen"))
+        F.coalesce("batch_success", "last_success").alias("last_success"))
     new_state = state.join(agg.select(*BACKUP_KEYS), BACKUP_KEYS, "left_anti").unionByName(merged)
     return on_time.select(*BACKUP_COLUMNS), late, new_state
 
 
 # ---------------------------------------------------------------- the stream
 
+def _first_to_rework(batch: DataFrame, batch_id: int, out: str) -> int:
+    """The batch itself, or the earliest one that began an archive whose first landing goes on in ``batch``."""
+    spark, begins = batch.sparkSession, batch_id
+    standing = _standing(spark, out, batch_id)
+    if standing:
+        known = spark.read.schema(f"{REGISTRY_SCHEMA}, batch_id long").option("basePath", f"{out}/archives").parquet(
+            *[f"{out}/archives/batch_id={v}" for v in standing])
+        more = batch.groupBy("archive").agg(F.min("landed_at").alias("landed_at")).join(known, "archive") \
+            .filter("landed_at <= first_landed_at").agg(F.min("batch_id")).first()[0]
+        begins = batch_id if more is None else standing[more]
+    return begins
+
+
 def process_batch(batch: DataFrame, batch_id: int, out: str, sites: DataFrame, kinds: DataFrame) -> None:
     """Everything one micro-batch of landed lines changes (see module doc)."""
     spark = batch.sparkSession
-    registry = _read_before(spark, f"{out}/archives", batch_id, REGISTRY_SCHEMA, latest_only=False)
-    fresh = batch.join(registry.select("archive"), "archive", "left_anti")
+    _write(batch, f"{out}/landed", batch_id)
+    begins = _first_to_rework(batch, batch_id, out)
+    lines = spark.read.schema(SCHEMAS["report_lines"]).parquet(
+        *[f"{out}/landed/batch_id={v}" for v in _list_versions(spark, f"{out}/landed") if begins <= v <= batch_id])
+    registry = _read_before(spark, out, "archives", begins, REGISTRY_SCHEMA, latest_only=False)
+    fresh = lines.join(registry.select("archive"), "archive", "left_anti")
     classified = H.classify_lines(fresh, kinds)
     members = H.keyed_members(classified, sites).persist()
     try:
         _write(members.select(*MEMBER_COLUMNS), f"{out}/lines", batch_id)
         _write(fresh.groupBy("archive").agg(F.min("landed_at").alias("first_landed_at")), f"{out}/archives", batch_id)
-        disk_state = _read_before(spark, f"{out}/disk_state", batch_id, DISK_STATE_SCHEMA, latest_only=True)
+        disk_state = _read_before(spark, out, "disk_state", begins, DISK_STATE_SCHEMA, latest_only=True)
         rows, late, state = disk_step(members, disk_state)
         _write(rows, f"{out}/disk", batch_id)
         _write(late, f"{out}/disk_late", batch_id)
         _write(state, f"{out}/disk_state", batch_id)
-        backup_state = _read_before(spark, f"{out}/backup_state", batch_id, BACKUP_STATE_SCHEMA, latest_only=True)
+        backup_state = _read_before(spark, out, "backup_state", begins, BACKUP_STATE_SCHEMA, latest_only=True)
         rows, late, state = backup_step(members, backup_state)
         _write(rows, f"{out}/backup", batch_id)
         _write(late, f"{out}/backup_late", batch_id)
         _write(state, f"{out}/backup_state", batch_id)
+        _write(spark.createDataFrame([(begins,)], SPAN_SCHEMA), f"{out}/spans", batch_id)  # last: now the batch stands
     finally:
         members.unpersist()
 
@@ -204,23 +236,23 @@ def ingested_lines(spark: SparkSession, out: str) -> DataFrame:
     """Keyed report lines appended so far."""
     schema = ("archive string, site_id string, report_date date, kind string, member string, "
               "line_no int, fields array<string>")
-    return read_all(spark, f"{out}/lines", schema).select(*MEMBER_COLUMNS)
+    return read_all(spark, out, "lines", schema).select(*MEMBER_COLUMNS)
 
 
 def disk_changes(spark: SparkSession, out: str) -> DataFrame:
     schema = ("site_id string, report_date date, host string, drive string, free long, status string, "
               "change long")
-    return read_all(spark, f"{out}/disk", schema).select(*DISK_COLUMNS)
+    return read_all(spark, out, "disk", schema).select(*DISK_COLUMNS)
 
 
 def backup_ages(spark: SparkSession, out: str) -> DataFrame:
     schema = ("site_id string, report_date date, host string, job string, result string, days long, "
               "status string")
-    return read_all(spark, f"{out}/backup", schema).select(*BACKUP_COLUMNS)
+    return read_all(spark, out, "backup", schema).select(*BACKUP_COLUMNS)
 
 
 def late_rows(spark: SparkSession, out: str, table: str) -> DataFrame:
     """Rows set aside as late by ``disk`` or ``backup``."""
     schema = {"disk": "site_id string, report_date date, host string, drive string, free long, status string",
               "backup": "site_id string, report_date date, host string, job string, result string"}[table]
-    return read_all(spark, f"{out}/{table}_late", schema)
+    return read_all(spark, out, f"{table}_late", schema)

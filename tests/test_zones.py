@@ -1,4 +1,4 @@
-"""Postal-zone jobs: SQL where it states the result; a plain Python
+"""Postal-zone jobs: SQL where it states the result; a plain
 even-odd test for the raster."""
 
 import math
