@@ -190,6 +190,8 @@ def process_batch(batch: DataFrame, batch_id: int, out: str, sites: DataFrame, k
     lines = spark.read.schema(SCHEMAS["report_lines"]).parquet(
         *[f"{out}/landed/batch_id={v}" for v in _list_versions(spark, f"{out}/landed") if begins <= v <= batch_id])
     registry = _read_before(spark, out, "archives", begins, REGISTRY_SCHEMA, latest_only=False)
+    # A file that is delivered again brings the very same lines.
+    lines = lines.dropDuplicates(["archive", "member", "line_no", "landed_at"])
     fresh = lines.join(registry.select("archive"), "archive", "left_anti")
     classified = H.classify_lines(fresh, kinds)
     members = H.keyed_members(classified, sites).persist()
