@@ -62,11 +62,8 @@ def pad_code(col: ColumnOrName, width: int) -> Column:
 
 def month_number(abbrev: ColumnOrName) -> Column:
     """Case-blind three-letter month name to 1..12 (null if unknown)."""
-    m = F.upper(_c(abbrev))
-    expr = None
-    for i, name in enumerate(MONTHS, start=1):
-        expr = F.when(m == name, i) if expr is None else expr.when(m == name, i)
-    return expr
+    at = F.array_position(F.array(*[F.lit(name) for name in MONTHS]), F.upper(_c(abbrev)))
+    return F.when(at > 0, at.cast("int"))
 
 
 def full_year(yy: ColumnOrName, pivot: int = CENTURY_PIVOT) -> Column:
@@ -80,9 +77,9 @@ def parse_day_month_year(col: ColumnOrName) -> Column:
     pattern = r"^(\d{1,2})-([A-Za-z]{3})-(\d{2})$"
     day = F.regexp_extract(c, pattern, 1)
     mon = month_number(F.regexp_extract(c, pattern, 2))
-    yy = F.regexp_extract(c, pattern, 3)
-    text = F.concat_ws("-", full_year(yy).cast("string"), mon.cast("string"), day)
-    return F.when(c.rlike(pattern) & mon.isNotNull(), F.try_to_date(text, "yyyy-M-d"))
+    year = full_year(F.regexp_extract(c, pattern, 3))
+    return F.when(c.rlike(pattern), F.try_to_date(F.concat(year.cast("string"), F.lit("-"), mon.cast("string"), F.lit("-"), day),
+                                                  "yyyy-M-d"))
 
 
 def parse_report_time(col: ColumnOrName) -> Column:

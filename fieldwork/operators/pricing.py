@@ -1,8 +1,9 @@
 """Bid cleaning, inflation adjustment and per-bucket price statistics.
 
 Every statistic here is a ``groupBy`` aggregate, so Spark combines partial
-results map-side before the shuffle: an item that holds a large share of all
-bids costs no more than any other key.
+results map-side before the shuffle.  Where bids meet the statistics of their
+item again, rows dealt by :func:`fieldwork.operators.skew.deal_rows` are joined
+slice by slice, so an item with a large share of all bids takes many tasks.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fieldwork.functions.columns import (BUCKET_EDGES, CENTURY_PIVOT, bucketize, error_band,
                                          parse_day_month_year)
+from fieldwork.operators.skew import join_by_key
 
 SENTINEL_QUANTITIES = (0, 999999)
 INDEX_WEIGHTS: Mapping[str, float] = {"a": 0.8, "b": 0.2}
@@ -93,7 +95,7 @@ def adjust_inflation(bids: DataFrame, factors: DataFrame) -> DataFrame:
 def min_support(df: DataFrame, key: str = "niin", n: int = 20) -> DataFrame:
     """Keep keys with at least ``n`` rows (counted with a partial aggregate)."""
     keep = df.groupBy(key).count().filter(F.col("count") >= n).select(key)
-    return df.join(keep, key, "left_semi")
+    return join_by_key(df, keep, [key], "left_semi")
 
 
 def outlier_bounds(df: DataFrame, keys: Sequence[str] = ("niin", "bucket"), col: str = "true_price",
@@ -116,7 +118,7 @@ def outlier_bounds(df: DataFrame, keys: Sequence[str] = ("niin", "bucket"), col:
 def inlier_means(df: DataFrame, bounds: DataFrame, keys: Sequence[str] = ("niin", "bucket"),
                  col: str = "true_price") -> DataFrame:
     """Mean of values within the bounds, both ends included."""
-    j = df.join(bounds.select(*keys, "low", "high"), list(keys))
+    j = join_by_key(df, bounds.select(*keys, "low", "high"), keys)
     inside = F.col(col).between(F.col("low"), F.col("high"))
     return j.groupBy(*keys).agg(F.count(F.when(inside, 1)).alias("n_inliers"),
                                 F.avg(F.when(inside, F.col(col))).alias("inlier_mean"))
@@ -131,14 +133,14 @@ def bucket_stats(df: DataFrame, keys: Sequence[str] = ("niin", "bucket"), col: s
 def replace_outliers(df: DataFrame, stats: DataFrame, keys: Sequence[str] = ("niin", "bucket"),
                      col: str = "true_price", out: str = "model_price") -> DataFrame:
     """Values outside the bounds become the group's inlier mean; ``col`` is kept."""
-    j = df.join(stats.select(*keys, "low", "high", "inlier_mean"), list(keys))
+    j = join_by_key(df, stats.select(*keys, "low", "high", "inlier_mean"), keys)
     inside = F.col(col).between(F.col("low"), F.col("high"))
     return (j.withColumn(out, F.when(inside, F.col(col)).otherwise(F.col("inlier_mean")))
             .withColumn("is_outlier", ~inside).drop("low", "high"))
 
 
 def price_bands(df: DataFrame, stats: DataFrame, keys: Sequence[str] = ("niin", "bucket")) -> DataFrame:
-    j = df.join(stats.select(*keys, "inlier_mean"), list(keys))
+    j = join_by_key(df, stats.select(*keys, "inlier_mean"), keys)
     err = F.abs(F.col("true_price") - F.col("inlier_mean"))
     return (j.withColumn("error", err).withColumn("band", error_band("error"))
             .groupBy(*keys, "band").agg(F.count("*").alias("bids"), F.avg("error").alias("mean_error")))

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldwork.operators import pricing as P
-from fieldwork.session import scratch_path
+from fieldwork.operators.skew import deal_rows
+from fieldwork.session import cut_lineage, scratch_path
 from fieldwork.sources.delimited import read_delimited, write_delimited
 from fieldwork.sources.lookup import lookup_docs, price_index
-from fieldwork.sources.tables import SCHEMAS, read_table
+from fieldwork.sources.tables import read_table
 
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over the raw tables (registered as views under their own
@@ -172,8 +173,13 @@ def adjusted_bids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kept_bids(spark: SparkSession, root: str, min_bids: int = 20) -> DataFrame:
-    """Adjusted, bucketed bids of items with at least ``min_bids`` clean bids."""
-    return P.min_support(P.with_buckets(adjusted_bids(spark, root)), "niin", min_bids)
+    """Adjusted, bucketed bids of items with at least ``min_bids`` clean bids.
+
+    Materialised before and after the choice of items, since every statistic reads them again;
+    ``slice`` spreads the bids of very common items.
+    """
+    bids = cut_lineage(spark, P.with_buckets(adjusted_bids(spark, root)))
+    return cut_lineage(spark, P.min_support(deal_rows(bids, "niin", "bid_id"), "niin", min_bids))
 
 
 # ---------------------------------------------------------------- queries
@@ -260,7 +266,3 @@ def clean_bids_export(spark: SparkSession, root: str, out: str | None = None) ->
     rows = kept_bids(spark, root).select(*EXPORT_COLUMNS)
     write_delimited(rows, out, sep=",", quote_all=True, header=True)
     return read_delimited(spark, out, rows.schema, sep=",", header=True)
-
-
-def bids_schema():
-    return SCHEMAS["bids"]
