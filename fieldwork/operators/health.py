@@ -14,7 +14,9 @@ report and so stays small however many reports a site sends.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from xml.etree import ElementTree
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,6 +50,50 @@ def first_landing(lines: DataFrame) -> DataFrame:
         .filter(F.col("landed_at") == F.col("first_landed_at"))
 
 
+def with_kind(keyed: DataFrame, kinds: DataFrame) -> DataFrame:
+    """Add ``kind``, the report kind that a member's name stands for; null for other members."""
+    k = report_kind()
+    known = kinds.select(F.collect_set("kind").alias("kinds"))
+    kind = (F.when(F.array_contains("kinds", k["stem"]), k["stem"])
+            .when(F.array_contains("kinds", k["two"]), k["two"]))
+    return keyed.crossJoin(F.broadcast(known)).withColumn("kind", kind).drop("kinds")
+
+
+def _xml_mentions(needle: str, ignore_case: bool):
+    @F.pandas_udf("boolean")
+    def mentions(documents: pd.Series) -> pd.Series:
+        def found(document: str) -> bool:
+            try:
+                nodes = list(ElementTree.fromstring(document).iter())
+            except (ElementTree.ParseError, ValueError):
+                return False
+            texts = (t for node in nodes for t in (node.text, node.tail, *node.attrib.values()) if t)
+            return any(needle in (t.lower() if ignore_case else t) for t in texts)
+        return documents.map(found).astype(bool)
+    return mentions
+
+
+def files_mentioning(lines: DataFrame, kinds: DataFrame, sites: DataFrame, server: str) -> DataFrame:
+    """(archive, member, site_id, report_date, kind) of every member that mentions ``server``.
+
+    A ``.csv`` member does if a line contains the name, an ``.xml`` member if a
+    text or an attribute value does; XML that cannot be read mentions nothing.
+    Case is ignored, except that ``WEB``, a common part of words, must stand in capitals.
+    """
+    ignore_case = server.upper() != "WEB"
+    needle = server.lower() if ignore_case else "WEB"
+    landed = first_landing(lines).filter(F.col("archive").rlike(ARCHIVE_PATTERN))
+    name = F.lower("member")
+    line = F.lower("line") if ignore_case else F.col("line")
+    plain = landed.filter(name.endswith(".csv") & line.contains(needle)).select("archive", "member").distinct()
+    documents = landed.filter(name.endswith(".xml")).groupBy("archive", "member").agg(
+        F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("lines"))
+    marked = documents.select("archive", "member", F.array_join(F.transform("lines", lambda x: x["line"]), "\n").alias("document")) \
+        .filter(_xml_mentions(needle, ignore_case)("document")).select("archive", "member")
+    return with_kind(archive_keys(plain.unionByName(marked)), kinds).join(F.broadcast(sites), "code").select(
+        "archive", "member", "site_id", "report_date", "kind")
+
+
 def classify_lines(lines: DataFrame, kinds: DataFrame) -> DataFrame:
     """Key every member line and mark header, blank, junk and continuation lines.
 
@@ -57,12 +103,7 @@ def classify_lines(lines: DataFrame, kinds: DataFrame) -> DataFrame:
     starting this line begins) and ``header``.
     """
     keyed = archive_keys(first_landing(lines).filter(F.col("archive").rlike(ARCHIVE_PATTERN)))
-    k = report_kind()
-    kind_list = kinds.select(F.collect_set("kind").alias("kinds"))
-    keyed = keyed.crossJoin(F.broadcast(kind_list))
-    kind = (F.when(F.array_contains("kinds", k["stem"]), k["stem"])
-            .when(F.array_contains("kinds", k["two"]), k["two"]))
-    keyed = keyed.withColumn("kind", kind).drop("kinds")
+    keyed = with_kind(keyed, kinds)
     w = Window.partitionBy("archive", "member").orderBy("line_no")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     quotes = F.length("line") - F.length(F.regexp_replace("line", '"', ""))

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from fieldwork.operators import spatial as SP
 from fieldwork.operators import stats as ST
+from fieldwork.session import scratch_path
+from fieldwork.sources.delimited import read_delimited, write_delimited
 from fieldwork.sources.tables import SCHEMAS, read_table
 
 FEATURES = ("male", "age", "cigs_per_day", "tot_chol", "sys_bp", "dia_bp", "bmi", "heart_rate", "glucose")
@@ -77,6 +79,10 @@ def cohort_standardized(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cohort_cv_ols(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    return cross_validated_lines(cohort(spark, root), k)
+
+
+def cross_validated_lines(subjects: DataFrame, k: int = 10) -> DataFrame:
     """k contiguous folds by subject_id; per fold, OLS of sys_bp on age and
     ln(bmi) fitted on the other folds and scored on the fold.  Fold 0 pools
     all out-of-fold predictions.
@@ -84,8 +90,8 @@ def cohort_cv_ols(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     Training moments of a fold are the totals minus that fold's moments, so
     the data is read once whatever ``k`` is.
     """
-    rows = cohort(spark, root).filter(F.col("sys_bp").isNotNull() & F.col("age").isNotNull()
-                                      & F.col("bmi").isNotNull()) \
+    spark = subjects.sparkSession
+    rows = subjects.dropna(subset=["sys_bp", "age", "bmi"]) \
         .select("subject_id", F.col("sys_bp").alias("y"), F.col("age").alias("x1"), F.log("bmi").alias("x2"))
     folded = ST.contiguous_folds(rows, ["subject_id"], k).persist()
     per_fold = folded.groupBy("fold").agg(*ST.moment_aggs("y", ["x1", "x2"])).collect()
@@ -135,23 +141,27 @@ def descend(xtx: np.ndarray, xty: np.ndarray, yy: float, n: int, rate: float = 0
     return trace
 
 
+def z_scores(rows: DataFrame, columns) -> list:
+    """Expressions that standardize ``columns`` by the mean and deviation they have in ``rows``."""
+    s = rows.agg(*[x for c in columns for x in (F.avg(c), F.stddev_pop(c))]).first()
+    return [(F.col(c) - F.lit(s[2 * i])) / F.lit(s[2 * i + 1] or 1.0) for i, c in enumerate(columns)]
+
+
+def pressure_descent(rows: DataFrame, scores: list, rate: float) -> list[tuple]:
+    """Cost trace of sys_bp on two standardized columns; Spark only adds up the moments."""
+    z = rows.select(F.col("sys_bp").alias("y"), *[c.alias(f"z{i}") for i, c in enumerate(scores, 1)])
+    xtx, xty, yy, n, _ = ST.moments_to_arrays(z.agg(*ST.moment_aggs("y", ["z1", "z2"])).first(), 3)
+    return descend(xtx, xty, yy, n, rate)
+
+
 def cohort_gradient_descent(spark: SparkSession, root: str, rate: float = 0.01) -> DataFrame:
     """Gradient descent of sys_bp on standardized age and bmi with its cost trace.
 
     Spark computes ``X'X``, ``X'y`` and ``y'y`` of the standardized design once;
     the steps need only those sums.
     """
-    rows = cohort(spark, root).filter(F.col("sys_bp").isNotNull() & F.col("age").isNotNull()
-                                      & F.col("bmi").isNotNull())
-    s = rows.agg(F.avg("age").alias("ma"), F.stddev_pop("age").alias("sa"),
-                 F.avg("bmi").alias("mb"), F.stddev_pop("bmi").alias("sb"))
-    z = rows.crossJoin(F.broadcast(s)).select(
-        F.col("sys_bp").alias("y"),
-        ((F.col("age") - F.col("ma")) / F.when(F.col("sa") == 0, 1.0).otherwise(F.col("sa"))).alias("z1"),
-        ((F.col("bmi") - F.col("mb")) / F.when(F.col("sb") == 0, 1.0).otherwise(F.col("sb"))).alias("z2"))
-    m = z.agg(*ST.moment_aggs("y", ["z1", "z2"])).first()
-    xtx, xty, yy, n, _ = ST.moments_to_arrays(m, 3)
-    trace = descend(xtx, xty, yy, n, rate)
+    rows = cohort(spark, root).dropna(subset=["sys_bp", "age", "bmi"])
+    trace = pressure_descent(rows, z_scores(rows, ("age", "bmi")), rate)
     return spark.createDataFrame(trace, "step long, cost double, theta0 double, theta1 double, theta2 double")
 
 
@@ -181,3 +191,39 @@ def cohort_knn_classify(spark: SparkSession, root: str, k: int = 5) -> DataFrame
 
 def cohort_classification_report(spark: SparkSession, root: str) -> DataFrame:
     return ST.classification_report(cohort_knn_classify(spark, root), "label", "predicted")
+
+
+def pressure_predictions(spark: SparkSession, root: str, out: str | None = None, rate: float = 0.01) -> DataFrame:
+    """Two models of systolic pressure compared on rows they were not fitted on; the better one scores new subjects.
+
+    New subjects have no outcome yet.  The cross-validated line takes the
+    coefficients of its best fold and competes with its pooled error; gradient
+    descent is fitted on the first 70 percent of the subjects and judged on the
+    rest.  Subjects without a positive bmi get a null prediction.  The result is
+    written to ``out`` as delimited text with a header.
+    """
+    subjects = cohort(spark, root)
+    known = subjects.filter(F.col("ten_year_chd").isNotNull() & (F.col("bmi") > 0))
+    folds = cross_validated_lines(known).collect()
+    best = max((f for f in folds if f.fold > 0), key=lambda f: (f.r2, -f.fold))
+    line_error = next(f.rmse for f in folds if f.fold == 0)
+
+    ordered = ST.row_index(known.select("subject_id", "age", "bmi", "sys_bp"), ["subject_id", "age", "bmi", "sys_bp"], "_i")
+    cut = F.bround(F.lit(known.count() * 0.7)).cast("long")
+    complete = ordered.dropna(subset=["sys_bp", "age"])
+    fitted_on = complete.filter(F.col("_i") < cut)
+    z = z_scores(fitted_on, ("age", "bmi"))
+    theta = pressure_descent(fitted_on, z, rate)[-1][2:]
+    descended = F.lit(theta[0]) + F.lit(theta[1]) * z[0] + F.lit(theta[2]) * z[1]
+    descent_error = complete.filter(F.col("_i") >= cut).agg(F.sqrt(F.avg((F.col("sys_bp") - descended) ** 2))).first()[0]
+
+    if descent_error is None or line_error <= descent_error:
+        name, error = "CrossValidation", line_error
+        formula = F.lit(best.b0) + F.lit(best.b_age) * F.col("age") + F.lit(best.b_logbmi) * F.log("bmi")
+    else:
+        name, error, formula = "Gradient", descent_error, descended
+    new = subjects.filter(F.col("ten_year_chd").isNull()).dropDuplicates(["subject_id"]).select(
+        "subject_id", F.lit(name).alias("model"), F.lit(error).alias("rmse"), F.when(F.col("bmi") > 0, formula).alias("predicted"))
+    out = out or scratch_path(spark, "pressure_predictions")
+    write_delimited(new, out)
+    return read_delimited(spark, out, new.schema)

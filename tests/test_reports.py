@@ -81,3 +81,21 @@ def test_stream_gives_the_same_rows_however_files_fall_into_batches(spark, small
         R.run_report_stream(spark, landing, small_root, out, max_files_per_trigger=files)
         found[files] = {k: Counter(map(str, f(spark, out).collect())) for k, f in read.items()}
     assert found[1] == found[None] and found[None]["lines"]
+
+
+def test_files_that_mention_a_server(spark):
+    landed = dt.datetime(2024, 3, 11)
+    file = lambda member, *lines, at=landed: [("reports/2024/AA/AA_2024-03-10_x_SW1.zip", member, n, line, at) for n, line in enumerate(lines)]
+    # Made up for the test, with one unreadable document.
+    rows = [*file("DiskSpace.csv", "Server", "nv0100dc01.ops.example,C:"), *file("in/ECRReport.csv", "# junk dc01"),
+            *file("other.csv", "WEB1"), *file("Inventory.xml", "<a><b n='x'>", "on DC01</b></a>"), *file("tag.xml", "<DC01 dc01='1'/>"),
+            *file("value.xml", "<a b='my-dc01'/>"), *file("broken.xml", "<a>DC01"), *file("late.csv", "dc01", at=dt.datetime(2024, 4, 1)),
+            ("reports/2024/ZZ/ZZ_2024-03-10_x_SW1.zip", "DiskSpace.csv", 0, "dc01", landed)]
+    args = (spark.createDataFrame(rows, "archive string, member string, line_no int, line string, landed_at timestamp"),
+            spark.createDataFrame([("DiskSpace",), ("ECRReport",)], "kind string"),
+            spark.createDataFrame([("AA", "S1")], "code string, site_id string"))
+    got = H.files_mentioning(*args, "DC01").collect()
+    assert {(r.member, r.kind) for r in got} == {
+        ("DiskSpace.csv", "DiskSpace"), ("in/ECRReport.csv", "ECRReport"), ("Inventory.xml", None), ("value.xml", None)}
+    assert {(r.site_id, r.report_date) for r in got} == {("S1", DAY)} and len(got) == 4
+    assert [r.member for r in H.files_mentioning(*args, "WEB").collect()] == ["other.csv"]
