@@ -68,17 +68,18 @@ def day_diameter(points: DataFrame, key: str = "obs_date") -> DataFrame:
         key, F.greatest(F.col("lb"), F.coalesce(F.col("pair_d"), F.col("lb"))).alias("max_d"))
 
 
-def pairs_within(points: DataFrame, radius: DataFrame, key: str = "obs_date", cell: float = LAG) -> DataFrame:
+def pairs_within(points: DataFrame, radius: DataFrame, key: str = "obs_date") -> DataFrame:
     """Unordered pairs of distinct points of the same ``key`` no farther
     apart than that key's ``radius`` (``key, radius``), by a tile self-join.
+    Tiles are as wide as the radius, so a point is sought in nine of them
+    however far the points spread.
 
     Returns ``key, d, diff2`` (distance and squared value difference).
     """
-    tiles = points.join(radius, key).withColumn("tx", F.floor(F.col("x") / cell).cast("long")) \
-        .withColumn("ty", F.floor(F.col("y") / cell).cast("long")) \
-        .withColumn("reach", F.ceil(F.col("radius") / cell).cast("int"))
-    probe = tiles.withColumn("dx", F.explode(F.sequence(-F.col("reach"), F.col("reach")))) \
-        .withColumn("dy", F.explode(F.sequence(-F.col("reach"), F.col("reach")))) \
+    tiles = points.join(radius, key).withColumn("tx", F.floor(F.col("x") / F.col("radius")).cast("long")) \
+        .withColumn("ty", F.floor(F.col("y") / F.col("radius")).cast("long"))
+    around = F.array(F.lit(-1), F.lit(0), F.lit(1))
+    probe = tiles.withColumn("dx", F.explode(around)).withColumn("dy", F.explode(around)) \
         .select(key, F.col("pid").alias("pa"), F.col("x").alias("ax"), F.col("y").alias("ay"),
                 F.col("v").alias("va"), "radius", (F.col("tx") + F.col("dx")).alias("tx"),
                 (F.col("ty") + F.col("dy")).alias("ty"))
@@ -101,7 +102,7 @@ def semivariogram(points: DataFrame, key: str = "obs_date", lag: float = LAG) ->
     diam = day_diameter(points, key)
     # A pair in a kept bin has d < (floor(max_d / 2 / lag) + 1) * lag.
     radius = diam.select(key, "max_d", ((F.floor(F.col("max_d") / 2 / lag) + 1) * lag).alias("radius"))
-    pairs = pairs_within(points, radius.select(key, "radius"), key, lag)
+    pairs = pairs_within(points, radius.select(key, "radius"), key)
     binned = pairs.withColumn("bin", F.floor(F.col("d") / lag).cast("int"))
     out = binned.groupBy(key, "bin").agg(F.count("*").alias("pairs"),
                                          (F.avg("diff2") / 2).alias("gamma"), F.avg("d").alias("h"))

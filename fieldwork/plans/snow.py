@@ -87,9 +87,19 @@ def day_status(snow: DataFrame, model: DataFrame) -> DataFrame:
                     .when(F.col("fitted").isNull(), "no_model").otherwise("kriged").alias("status"))
 
 
-def kriged_surface(spark: SparkSession, root: str, k: int = KRIGING_NEIGHBOURS):
+def station_cells(spark: SparkSession, root: str, frame: tuple[float, float, int, int]) -> DataFrame:
+    """``station, row, col``: the cell of ``frame`` that holds each station."""
+    x0, y0, nrows, ncols = frame
+    row = (F.lit(nrows - 1) - F.floor((F.col("lat") - y0) / GS.LAG)).cast("int")
+    col = F.floor((F.col("lon") - x0) / GS.LAG).cast("int")
+    return read_table(spark, root, "stations").select("station", row.alias("row"), col.alias("col")) \
+        .filter(F.col("row").between(0, nrows - 1) & F.col("col").between(0, ncols - 1))
+
+
+def kriged_surface(spark: SparkSession, root: str, k: int = KRIGING_NEIGHBOURS, only_stations: bool = False):
     """``(surface, status, frame)``: kriged cells of varying, fitted days, the
-    status of every day, and the cell frame ``(x0, y0, nrows, ncols)``."""
+    status of every day, and the cell frame ``(x0, y0, nrows, ncols)``.
+    ``only_stations`` leaves out cells without a station."""
     snow = cut_lineage(spark, snow_rows(spark, root))
     pts = cut_lineage(spark, snow_locations(snow))
     model = cut_lineage(spark, GS.fit_spherical(GS.semivariogram(pts)))
@@ -97,6 +107,8 @@ def kriged_surface(spark: SparkSession, root: str, k: int = KRIGING_NEIGHBOURS):
     good = status.filter(F.col("status") == "kriged").join(model, "obs_date")
     frame = GS.cell_frame(pts)
     targets = GS.cells_per_key(good.select("obs_date"), frame)
+    if only_stations:
+        targets = targets.join(station_cells(spark, root, frame).select("row", "col").distinct(), ["row", "col"], "left_semi")
     surface = GS.ordinary_kriging(pts.join(good.select("obs_date"), "obs_date", "left_semi"), targets,
                                   good.select("obs_date", "nugget", "psill", "range"), k)
     return surface, status, frame
@@ -109,7 +121,7 @@ def station_daily_snow(spark: SparkSession, root: str, out: str | None = None) -
     date (a folder per ``obs_date``) and read back."""
     out = out or scratch_path(spark, "station_daily_snow")
     rows = snow_rows(spark, root)
-    rows.repartition("obs_date").write.mode("overwrite").partitionBy("obs_date").parquet(out)
+    rows.hint("rebalance", "obs_date").write.mode("overwrite").partitionBy("obs_date").parquet(out)
     back = spark.read.schema("station string, lat double, lon double, elevation double, snow_in double, "
                              "obs_date date").parquet(out)
     return back.select("station", "obs_date", "lat", "lon", "elevation", "snow_in")
@@ -151,15 +163,10 @@ def snowfall_at_targets(spark: SparkSession, root: str, location: str | None = N
                         table: str | None = None) -> DataFrame:
     """Kriged snowfall at every station's containing cell for every kriged
     day, reloaded into a date-partitioned table; returns the reloaded rows."""
-    surface, status, frame = kriged_surface(spark, root)
-    x0, y0, nrows, ncols = frame
-    st = read_table(spark, root, "stations")
-    row = (F.lit(nrows - 1) - F.floor((F.col("lat") - y0) / GS.LAG)).cast("int")
-    col = F.floor((F.col("lon") - x0) / GS.LAG).cast("int")
-    at = st.select("station", row.alias("row"), col.alias("col")) \
-        .filter(F.col("row").between(0, nrows - 1) & F.col("col").between(0, ncols - 1))
-    sampled = at.join(surface, ["row", "col"]).select("station", F.col("value").alias("snow_in"),
-                                                      F.col("obs_date").cast("date").alias("obs_date"))
+    surface, status, frame = kriged_surface(spark, root, only_stations=True)
+    sampled = station_cells(spark, root, frame).join(surface, ["row", "col"]).select("station", F.col("value").alias("snow_in"),
+                                                               F.col("obs_date").cast("date").alias("obs_date"))
+    sampled = cut_lineage(spark, sampled)
     dates = [r.obs_date for r in status.select("obs_date").collect()]
     location = location or scratch_path(spark, "snowfall_at_targets")
     table = table or f"snow_at_targets_{uuid.uuid4().hex[:8]}"

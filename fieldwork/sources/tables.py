@@ -73,8 +73,8 @@ def replace_dates(spark: SparkSession, rows: DataFrame, location: str, table: st
     Every listed date ends up holding exactly the ``rows`` of that date (none
     if there are none); other dates are untouched; running it again changes
     nothing.  Dates with new rows are replaced by a dynamic partition
-    overwrite; a listed date without new rows is overwritten with an empty
-    result (a static partition overwrite), which removes its old rows.
+    overwrite.  A listed date that has old rows but no new ones is overwritten
+    with an empty result; dates that hold nothing cost nothing.
     Returns the table's rows of the listed dates.
     """
     cols = [c for c in rows.columns if c != date_col]
@@ -88,6 +88,7 @@ def replace_dates(spark: SparkSession, rows: DataFrame, location: str, table: st
     spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     listed = [F.lit(d).cast(date_type) for d in dates]
     fresh = rows.filter(F.col(date_col).isin(*listed)).select(*cols, date_col)
+    held = {r[0] for r in spark.table(table).filter(F.col(date_col).isin(*listed)).select(date_col).distinct().collect()}
     with_rows = {r[0] for r in fresh.select(date_col).distinct().collect()}
     if with_rows:
         key = "spark.sql.sources.partitionOverwriteMode"
@@ -99,12 +100,10 @@ def replace_dates(spark: SparkSession, rows: DataFrame, location: str, table: st
             spark.conf.set(key, before)
     empty_view = f"{table}_no_rows"
     rows.select(*cols).limit(0).createOrReplaceTempView(empty_view)
-    for d in dates:
-        d_value = spark.range(1).select(F.lit(d).cast(date_type).alias("d")).first()[0]
-        if d_value not in with_rows:
-            literal = f"DATE'{d_value}'" if date_type == "date" else f"'{d_value}'"
-            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (`{date_col}` = {literal}) "
-                      f"SELECT {', '.join(f'`{c}`' for c in cols)} FROM {empty_view}")
+    for value in held - with_rows:
+        literal = f"DATE'{value}'" if date_type == "date" else f"'{value}'"
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (`{date_col}` = {literal}) "
+                  f"SELECT {', '.join(f'`{c}`' for c in cols)} FROM {empty_view}")
     spark.catalog.dropTempView(empty_view)
     spark.sql(f"REFRESH TABLE {table}")
     return spark.table(table).filter(F.col(date_col).isin(*listed))

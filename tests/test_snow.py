@@ -30,10 +30,11 @@ def test_snow_matches_sql_on_odd_rows(spark, odd_root, name):
     assert_matches(fn(spark, odd_root), sql, odd_root)
 
 
-def test_semivariogram_wide_spread_points(spark):
-    # Made-up points spread over several lags, so several bins are kept.
+@pytest.mark.parametrize("extent", [1, 60])
+def test_semivariogram_wide_spread_points(spark, extent):
+    # Made-up points spread over many lags, up to a continent's width.
     rng = np.random.default_rng(3)
-    xs, ys, vs = rng.uniform(0, 1, 40), rng.uniform(0, 1, 40), rng.uniform(0, 5, 40)
+    xs, ys, vs = rng.uniform(0, extent, 40), rng.uniform(0, extent, 40), rng.uniform(0, 5, 40)
     d0 = dt.date(2024, 1, 1)
     pts = spark.createDataFrame([(d0, f"p{i}", float(x), float(y), float(v)) for i, (x, y, v)
                                  in enumerate(zip(xs, ys, vs))], "obs_date date, pid string, x double, y double, v double")
@@ -98,3 +99,13 @@ def test_replace_dates_is_repeatable(spark, tmp_path):
         assert sorted(tuple(r) for r in out.collect()) == [("x", 9.0, d2)]
         table = sorted(tuple(r) for r in spark.table("reload_test").collect())
         assert table == [("c", 3.0, d3), ("x", 9.0, d2)]
+
+
+def test_snow_at_stations_is_the_surface_at_their_cells(spark, small_root):
+    surface = {(r.obs_date, r.row, r.col): r.snow_in for r in S.snowfall_kriging(spark, small_root).filter("status = 'kriged'").collect()}
+    _, _, frame = S.kriged_surface(spark, small_root)
+    cells = {r.station: (r.row, r.col) for r in S.station_cells(spark, small_root, frame).collect()}
+    got = S.snowfall_at_targets(spark, small_root).collect()
+    days = {day for day, _, _ in surface}
+    assert {(r.station, r.obs_date) for r in got} == {(s, day) for s, cell in cells.items() for day in days if (day, *cell) in surface}
+    assert got and all(r.snow_in == pytest.approx(surface[r.obs_date, *cells[r.station]]) for r in got)
