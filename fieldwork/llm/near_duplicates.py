@@ -30,8 +30,9 @@ from fieldwork.llm.components import connected_components
 from fieldwork.llm.text import BASE, Block, blocks, mix, shingle_sets
 from fieldwork.session import cut_lineage
 
-#: Shingles that a tile of a bucket may hold together.
+#: Shingles that a tile of a bucket may hold together, and texts: two tiles are compared in one matrix.
 TILE_SHINGLES = 1 << 18
+TILE_TEXTS = 1 << 11
 #: Columns of the membership matrix held at once while intersections are counted.
 MATRIX_CELLS = 1 << 22
 
@@ -183,11 +184,11 @@ def _tiles(nodes: DataFrame) -> DataFrame:
     """(bucket, tile, other, doc_id): which units of work need which representative."""
     members = nodes.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
     buckets = members.groupBy("bucket").agg(
-        F.count("*").alias("members"), F.sum("n_shingles").alias("shingles"), F.max("n_shingles").alias("longest"),
+        F.count("*").alias("members"), F.sum("n_shingles").alias("shingles"),
         F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("who")).filter("members > 1")
     buckets = buckets.groupBy("who", "members").agg(
         F.min("bucket").alias("bucket"), F.first("shingles").alias("shingles")).select(
-        "bucket", F.ceil(F.col("shingles") / TILE_SHINGLES).cast("int").alias("tiles"))
+        "bucket", F.ceil(F.greatest(F.col("shingles") / TILE_SHINGLES, F.col("members") / TILE_TEXTS)).cast("int").alias("tiles"))
     placed = members.join(buckets, "bucket").withColumn("tile", F.pmod(F.xxhash64("doc_id", "bucket"), "tiles"))
     return placed.select("doc_id", "bucket", "tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other")) \
         .select("doc_id", "bucket", F.least("tile", "other").alias("tile"), F.greatest("tile", "other").alias("other"))

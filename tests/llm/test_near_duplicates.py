@@ -1,6 +1,8 @@
 import re
 from itertools import combinations
 
+import pytest
+
 from fieldwork.llm.near_duplicates import NearDuplicateRule, near_duplicate_groups
 
 
@@ -37,8 +39,9 @@ def test_groups_equal_all_pairs_comparison(spark, documents, prose):
         assert all(r.kept == (r.doc_id == r.component_id) for r in got) and len(got) == len(texts)
 
 
-def test_buckets_cut_into_tiles_lose_no_link(spark, documents, prose, monkeypatch):
-    monkeypatch.setattr("fieldwork.llm.near_duplicates.TILE_SHINGLES", 300)
+@pytest.mark.parametrize("limit, size", [("TILE_SHINGLES", 300), ("TILE_TEXTS", 3)])
+def test_buckets_cut_into_tiles_lose_no_link(spark, documents, prose, monkeypatch, limit, size):
+    monkeypatch.setattr(f"fieldwork.llm.near_duplicates.{limit}", size)
     texts = variants(prose)
     got = near_duplicate_groups(spark, documents(texts), NearDuplicateRule(85)).collect()
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in got} == brute_force(list(enumerate(texts)), 85)
