@@ -3,13 +3,16 @@ well do simple models predict blood pressure and the outcome?"""
 
 from __future__ import annotations
 
+from math import ceil
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldwork.operators import spatial as SP
 from fieldwork.operators import stats as ST
-from fieldwork.session import scratch_path
+from fieldwork.operators import voting
+from fieldwork.session import cut_lineage, scratch_path
 from fieldwork.sources.delimited import read_delimited, write_delimited
 from fieldwork.sources.tables import SCHEMAS, read_table
 
@@ -227,3 +230,37 @@ def pressure_predictions(spark: SparkSession, root: str, out: str | None = None,
     out = out or scratch_path(spark, "pressure_predictions")
     write_delimited(new, out)
     return read_delimited(spark, out, new.schema)
+
+
+def outcome_training(spark: SparkSession, subjects: DataFrame, max_labelled: int, test: float = 0.3) -> tuple[DataFrame, F.Column]:
+    """Rows to learn the outcome from, and the imputed, standardized features as an expression for any subjects.
+
+    At most ``max_labelled`` labelled subjects are drawn by a hash of the id;
+    ``ceil(n * test)`` of them are held out.  Means and deviations are those of the
+    remaining rows.
+    """
+    drawn = subjects.filter("ten_year_chd IS NOT NULL").orderBy(F.xxhash64("subject_id"), "subject_id").limit(max_labelled)
+    drawn = cut_lineage(spark, drawn)
+    n = drawn.count()
+    kept = cut_lineage(spark, drawn.orderBy(F.xxhash64("subject_id", F.lit("hold-out")), "subject_id").limit(n - ceil(n * test)))
+    means = [float(m or 0) for m in kept.agg(*[F.avg(c) for c in RAW_FEATURES]).first()]
+    imputed = kept.select(*[F.coalesce(F.col(c).cast("double"), F.lit(m)).alias(c) for c, m in zip(RAW_FEATURES, means)])
+    deviations = imputed.agg(*[F.stddev_pop(c) for c in RAW_FEATURES]).first()
+    features = F.array(*[(F.coalesce(F.col(c).cast("double"), F.lit(m)) - m) / (d or 1.0)
+                         for c, m, d in zip(RAW_FEATURES, means, deviations)])
+    return kept.select(F.col("subject_id").alias("id"), F.col("ten_year_chd").alias("label"), features.alias("features")), features
+
+
+def ensemble_search(spark: SparkSession, root: str, max_labelled: int = 50_000) -> DataFrame:
+    """Which four of seventeen classifiers, voting together, predict the ten-year outcome best."""
+    return voting.search_ensembles(spark, outcome_training(spark, cohort(spark, root), max_labelled)[0])
+
+
+def cohort_scores(spark: SparkSession, root: str, max_labelled: int = 50_000) -> DataFrame:
+    """Subjects without an outcome yet, as they are, with the best ensemble's ``probability`` and ``predicted`` outcome."""
+    subjects = cohort(spark, root)
+    training, features = outcome_training(spark, subjects, max_labelled)
+    best = voting.search_ensembles(spark, training).filter("rank = 1").first()
+    new = subjects.filter("ten_year_chd IS NULL").withColumn("features", features)
+    scored = voting.BaseClassifiers(spark, training).probabilities(new).withColumn("probability", voting.soft_vote(best.members))
+    return scored.withColumn("predicted", (F.col("probability") > 0.5).cast("int")).drop("features", "probabilities")
