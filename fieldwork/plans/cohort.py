@@ -9,9 +9,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwork.operators import spatial as SP
 from fieldwork.operators import stats as ST
 from fieldwork.operators import voting
+from fieldwork.operators.pivots import nearest_rows
 from fieldwork.session import cut_lineage, scratch_path
 from fieldwork.sources.delimited import read_delimited, write_delimited
 from fieldwork.sources.tables import SCHEMAS, read_table
@@ -178,8 +178,7 @@ def feature_auc(spark: SparkSession, root: str) -> DataFrame:
 
 def knn_votes(z: DataFrame, features=FEATURES, k: int = 5) -> DataFrame:
     """In-sample k-nearest-neighbour votes (each row is its own neighbour)."""
-    nn = SP.nearest_neighbors(z, z, "subject_id", "subject_id", list(features), k,
-                              tile_dims=list(features[:2]))
+    nn = nearest_rows(z.sparkSession, z, "subject_id", features, k)
     labels = z.select(F.col("subject_id").alias("neighbor"), F.col("label").alias("nl"))
     votes = nn.join(labels, "neighbor").groupBy("subject_id").agg(
         F.sum(F.when(F.col("nl") == 1, 1).otherwise(0)).cast("int").alias("votes"), F.count("*").alias("m"))
