@@ -35,7 +35,10 @@ BARRIERS = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "option":
 
 NAME = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)")
 ATTRIBUTE_STOP = re.compile(r""">|=\s*(["'])""")
-HIDDEN = re.compile(r"""\shidden(?=[\s=/>]|$)|\sstyle\s*=\s*["']?[^"'>]*(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
+#: A name, and its value in double quotes, in single quotes or bare.
+ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
+MAY_HIDE = re.compile("hidden|style", re.I)
+HIDING_STYLE = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)(?![\w-])", re.I)
 #: Marks inside collected text: line end, paragraph end, kept line end, kept space.
 LINE, PARAGRAPH, BREAK, SPACE = "\x01", "\x02", "\x03", "\x04"
 CONTROL = re.compile("[\x00-\x08\x0b\x0e-\x1f\x7f]+")
@@ -123,6 +126,17 @@ def _close(stack: list[_Element]) -> None:
     parent.parts.append(edge + content + edge)
 
 
+def _hides(attributes: str) -> bool:
+    """Whether a tag has the attribute ``hidden`` or a style that hides; values of other attributes do not count."""
+    if not MAY_HIDE.search(attributes):
+        return False
+    for name, *values in ATTRIBUTE.findall(attributes):
+        name = name.lower()
+        if name == "hidden" or name == "style" and HIDING_STYLE.search(_decode("".join(values))):
+            return True
+    return False
+
+
 def _open(stack: list[_Element], name: str, attributes: str) -> None:
     ends = IMPLIED_ENDS.get(name, ())
     barriers = BARRIERS.get(name) or BARRIERS["p"]
@@ -132,7 +146,7 @@ def _open(stack: list[_Element], name: str, attributes: str) -> None:
                 _close(stack)
         elif stack[depth].name in barriers:
             break
-    hidden = stack[-1].hidden or name in UNSEEN or bool(HIDDEN.search(attributes))
+    hidden = stack[-1].hidden or name in UNSEEN or _hides(attributes)
     if name == "br":
         stack[-1].parts.append(BREAK)
     elif name in EMPTY:
