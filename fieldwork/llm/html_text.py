@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 UNSEEN = frozenset("head script style template noscript title meta link base iframe object svg math audio video canvas datalist".split())
 RAW = frozenset("script style title textarea iframe noembed noframes xmp".split())
+#: What can stand in a head; any other tag, and any text, ends a head that is still open.
+HEAD_CONTENT = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure".split())
 BLOCKS = PARAGRAPHS | frozenset("address article aside body caption center dd details dialog div dt fieldset "
@@ -110,6 +112,8 @@ def _close(stack: list[_Element]) -> None:
         table.parts.append(LINE + content)
         table.rows.append(element.rows)
         return
+    if name == "tr":  # a page fragment, or a row after its table's end
+        content = content + LINE + _keep(_table([element.rows]))
     if name == "table":
         loose = [r for r in element.rows if isinstance(r, str)]
         rows = [r for r in element.rows if isinstance(r, list)] + ([loose] if loose else [])
@@ -138,6 +142,8 @@ def _hides(attributes: str) -> bool:
 
 
 def _open(stack: list[_Element], name: str, attributes: str) -> None:
+    if stack[-1].name == "head" and name not in HEAD_CONTENT:
+        _close(stack)
     ends = IMPLIED_ENDS.get(name, ())
     barriers = BARRIERS.get(name) or BARRIERS["p"]
     for depth in range(len(stack) - 1, max(0, len(stack) - 64), -1):
@@ -164,6 +170,8 @@ def visible_text(page: str | None) -> str:
     while at < len(page):
         tag = page.find("<", at)
         tag = len(page) if tag < 0 else tag
+        if stack[-1].name == "head" and page[at:tag].strip(" \t\n\r\f"):
+            _close(stack)
         if tag > at and not stack[-1].hidden:
             text = _decode(page[at:tag])
             stack[-1].parts.append(_keep(text) if any(e.name == "pre" for e in stack[-4:]) else text)
@@ -178,6 +186,8 @@ def visible_text(page: str | None) -> str:
                 end = page.find(">", tag)
                 at = end + 1 if end >= 0 else len(page)
             else:
+                if stack[-1].name == "head":
+                    _close(stack)
                 stack[-1].parts.append("" if stack[-1].hidden else "<")
                 at = tag + 1
             continue
