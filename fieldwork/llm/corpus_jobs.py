@@ -47,9 +47,15 @@ def _fold(parts: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % parts
 
 
-def quality_scores(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Scores of ``docs`` by a classifier that never sees the labels of fold 2 of 4."""
-    return score_quality(spark, docs, corpus_table(spark, root, "labels").filter(_fold(4) != 2))
+def quality_scores(spark: SparkSession, docs: DataFrame, root: str, key: str = "doc_id") -> DataFrame:
+    """Scores of ``docs`` by a classifier that never sees the labels of fold 2 of 4.
+
+    Scores come by the column ``key`` of ``docs``, under the name ``doc_id``.
+    """
+    labels = corpus_table(spark, root, "labels").filter(_fold(4) != 2)
+    if key != "doc_id":
+        labels = labels.join(docs.select("doc_id", key), "doc_id")
+    return score_quality(spark, docs, labels, id_column=key)
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
