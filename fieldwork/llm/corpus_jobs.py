@@ -1,7 +1,7 @@
-"""Jobs over the corpus tables ``documents``, ``labels``, ``benchmark`` and ``pages``.
+"""Jobs over the corpus tables ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``.
 
 Each takes a session and the folder of the tables, runs one operator over the
-whole table and returns one flat row per document, piece or page.
+whole table and returns flat rows, one per document, piece, page or component.
 """
 
 from __future__ import annotations
@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldwork.llm.decontamination import find_leaks
+from fieldwork.llm.fill_in_middle import fill_in_middle, restored_text
 from fieldwork.llm.html_text import extract_text
 from fieldwork.llm.license_scan import scan_licenses
+from fieldwork.llm.line_duplicates import drop_shared_lines
 from fieldwork.llm.near_duplicates import NearDuplicateRule, near_duplicate_groups
 from fieldwork.llm.packing import pack, token_pieces
 from fieldwork.llm.quality_classifier import score_quality
@@ -21,6 +23,7 @@ from fieldwork.llm.quality_rules import BASE, STRICT, passes, quality_ledger
 from fieldwork.llm.sharding import document_records, shard_records
 from fieldwork.llm.toxicity import score_toxicity
 from fieldwork.llm.url_filter import UrlRule, filter_urls
+from fieldwork.llm.whitening import whiten
 from fieldwork.session import ship_package
 
 SEQUENCE_TOKENS = 2048
@@ -129,3 +132,21 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of near-duplicate documents, at 85 percent of shared five-word shingles."""
     return near_duplicate_groups(spark, corpus_table(spark, root, "documents"), NearDuplicateRule(percent=85))
+
+
+def document_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Documents without the long lines that many of them share, as counts and a checksum of what is left."""
+    return drop_shared_lines(spark, corpus_table(spark, root, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The eight strongest components of every embedding, scaled to unit variance."""
+    return whiten(corpus_table(spark, root, "embeddings"))
+
+
+def middle_examples(spark: SparkSession, root: str) -> DataFrame:
+    """Fill-in-the-middle form of every document, with checksums of the example and of the text rebuilt from it."""
+    return fill_in_middle(corpus_table(spark, root, "documents")).select(
+        "doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
