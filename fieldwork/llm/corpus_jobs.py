@@ -50,19 +50,13 @@ def _fold(parts: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % parts
 
 
-def quality_scores(spark: SparkSession, docs: DataFrame, root: str, key: str = "doc_id") -> DataFrame:
-    """Scores of ``docs`` by a classifier that never sees the labels of fold 2 of 4.
-
-    Scores come by the column ``key`` of ``docs``, under the name ``doc_id``.
-    """
-    labels = corpus_table(spark, root, "labels").filter(_fold(4) != 2)
-    if key != "doc_id":
-        labels = labels.join(docs.select("doc_id", key), "doc_id")
-    return score_quality(spark, docs, labels, id_column=key)
+def quality_labels(spark: SparkSession, root: str) -> DataFrame:
+    """The labels that a quality classifier may see: all but fold 2 of 4."""
+    return corpus_table(spark, root, "labels").filter(_fold(4) != 2)
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
-    scores = quality_scores(spark, corpus_table(spark, root, "documents"), root)
+    scores = score_quality(spark, corpus_table(spark, root, "documents"), quality_labels(spark, root))
     return scores.select("doc_id", (_fold(4) == 2).alias("held_out"), "score",
                          (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"))
 

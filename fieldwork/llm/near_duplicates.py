@@ -5,14 +5,17 @@
    form a class, represented by its smallest id, so thousands of exact copies
    cost one row from here on.
 2. Bands of the signature are buckets.  Buckets with the same members are
-   compared once.  A bucket is cut into tiles of bounded size, and each pair of
-   its tiles is one unit of work, so no task holds an unbounded bucket.
+   compared once.  A bucket is cut into tiles of bounded size, which are the
+   units of work, so no task holds an unbounded bucket.
 3. Within a unit, signatures rule out pairs that are clearly apart and the full
    sets decide the rest exactly.  A unit returns a spanning forest of its links,
    never its pairs.
-4. Links are joined into components by large-star and small-star passes.
+4. A large bucket is first compared tile by tile, each tile together with the
+   bucket's first text.  Texts that this links to the first one share its component
+   already; only the others are compared with all tiles.
+5. Links are joined into components by large-star and small-star passes.
 
-With 20 bands of 6 minima, a pair at similarity 0.85 shares a bucket with
+With 24 bands of 5 minima, a pair at similarity 0.80 shares a bucket with
 probability 0.9999.
 """
 
@@ -23,10 +26,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldwork.llm.components import connected_components
+from fieldwork.llm.rows import with_hint
 from fieldwork.llm.text import BASE, Block, blocks, mix, shingle_sets
 from fieldwork.session import cut_lineage
 
@@ -43,8 +47,8 @@ class NearDuplicateRule:
 
     percent: int = 80
     width: int = 5
-    bands: int = 20
-    rows: int = 6
+    bands: int = 24
+    rows: int = 5
     seed: int = 7
 
     def hash_functions(self) -> tuple[np.ndarray, np.ndarray]:
@@ -73,7 +77,7 @@ def _sets_and_signatures(block: Block, rule: NearDuplicateRule):
 def _sign(rule: NearDuplicateRule):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch.column(1)):
+            for block in blocks(batch.column(2)):
                 row, start, items, signature = _sets_and_signatures(block, rule)
                 size = np.zeros(block.rows, np.int64)
                 keys = np.zeros((2, block.rows), np.uint64)
@@ -89,10 +93,10 @@ def _sign(rule: NearDuplicateRule):
                     bands[row] = key
                 offsets = np.arange(block.rows + 1, dtype=np.int32) * rule.bands
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(block.first, block.rows), pa.array(size), pa.array(keys[0].view(np.int64)),
-                     pa.array(keys[1].view(np.int64)),
+                    [*(batch.column(k).slice(block.first, block.rows) for k in range(2)), pa.array(size),
+                     pa.array(keys[0].view(np.int64)), pa.array(keys[1].view(np.int64)),
                      pa.ListArray.from_arrays(offsets, pa.array(bands.reshape(-1).view(np.int64)))],
-                    ["doc_id", "n_shingles", "key_a", "key_b", "bands"])
+                    ["doc_id", "text_key", "n_shingles", "key_a", "key_b", "bands"])
     return run
 
 
@@ -105,7 +109,7 @@ def _node_sets(rule: NearDuplicateRule):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(block.first, block.rows).take(pa.array(row)),
                      pa.array([items[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary()),
-                     pa.array([s.tobytes() for s in signature], pa.binary())], ["doc_id", "items", "signature"])
+                     pa.array([s.tobytes() for s in signature], pa.binary())], ["node", "items", "signature"])
     return run
 
 
@@ -136,7 +140,7 @@ def _linked(sets: list[np.ndarray], signatures: np.ndarray, rule: NearDuplicateR
 
 
 def _forest(near: np.ndarray) -> list[tuple[int, int]]:
-    """Edges that join what the upper-triangular matrix links."""
+    """(first member, other member) of each group that the upper-triangular matrix links."""
     root = list(range(len(near)))
 
     def find(i: int) -> int:
@@ -145,17 +149,14 @@ def _forest(near: np.ndarray) -> list[tuple[int, int]]:
             i = root[i]
         return i
 
-    edges = []
     for i, j in zip(*np.nonzero(near)):
         a, b = find(i), find(j)
-        if a != b:
-            root[max(a, b)] = min(a, b)
-            edges.append((i, j))
-    return edges
+        root[max(a, b)] = min(a, b)
+    return [(find(i), i) for i in range(len(root)) if find(i) != i]
 
 
 def _link_units(rule: NearDuplicateRule):
-    """Links within each unit; a partition's rows come sorted by unit."""
+    """Links within each unit, by its bucket; a partition's rows come sorted by unit and node."""
     def units(batches):
         held: list = []
         for batch in batches:
@@ -169,29 +170,59 @@ def _link_units(rule: NearDuplicateRule):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for unit in units(batches):
-            ids = [r[3] for r in unit]
+            nodes = [r[3] for r in unit]
             packed = [r[4] for r in unit]
             near = _linked([np.frombuffer(p["items"], np.uint64) for p in packed],
                            np.array([np.frombuffer(p["signature"], np.uint32) for p in packed]), rule)
             if edges := _forest(near):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([ids[i] for i, _ in edges], pa.int64()), pa.array([ids[j] for _, j in edges], pa.int64())],
-                    ["a", "b"])
+                    [pa.array([unit[0][0]] * len(edges), pa.int64()), pa.array([nodes[i] for i, _ in edges], pa.int64()),
+                     pa.array([nodes[j] for _, j in edges], pa.int64())], ["bucket", "a", "b"])
     return run
 
 
-def _tiles(nodes: DataFrame) -> DataFrame:
-    """(bucket, tile, other, doc_id): which units of work need which representative."""
-    members = nodes.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
+UNIT = ["bucket", "tile", "other"]
+
+
+def _tiles(shingles: str, texts: str) -> Column:
+    """How many tiles hold so many shingles and texts."""
+    return F.ceil(F.greatest(F.col(shingles) / TILE_SHINGLES, F.col(texts) / TILE_TEXTS)).cast("int")
+
+
+def _each(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+
+def _members(classes: DataFrame) -> DataFrame:
+    """(bucket, tiles, leader, node, n_shingles, tile) of texts that share a bucket with others; equal buckets once."""
+    members = classes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
     buckets = members.groupBy("bucket").agg(
-        F.count("*").alias("members"), F.sum("n_shingles").alias("shingles"),
-        F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("who")).filter("members > 1")
-    buckets = buckets.groupBy("who", "members").agg(
+        F.count("*").alias("members"), F.sum("n_shingles").alias("shingles"), F.min("node").alias("leader"),
+        F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("who")).filter("members > 1")
+    buckets = buckets.groupBy("who", "members", "leader").agg(
         F.min("bucket").alias("bucket"), F.first("shingles").alias("shingles")).select(
-        "bucket", F.ceil(F.greatest(F.col("shingles") / TILE_SHINGLES, F.col("members") / TILE_TEXTS)).cast("int").alias("tiles"))
-    placed = members.join(buckets, "bucket").withColumn("tile", F.pmod(F.xxhash64("doc_id", "bucket"), "tiles"))
-    return placed.select("doc_id", "bucket", "tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other")) \
-        .select("doc_id", "bucket", F.least("tile", "other").alias("tile"), F.greatest("tile", "other").alias("other"))
+        "bucket", "leader", _tiles("shingles", "members").alias("tiles"))
+    return members.join(buckets, "bucket").withColumn("tile", F.pmod(F.xxhash64("node", "bucket"), "tiles").cast("int"))
+
+
+def _first_units(members: DataFrame) -> DataFrame:
+    """Every tile together with its bucket's first text."""
+    leaders = members.filter("tiles > 1 AND node = leader").withColumn("elsewhere", _each("tiles")).filter("elsewhere <> tile")
+    return members.select("bucket", "tile", "node").unionByName(leaders.select("bucket", F.col("elsewhere").alias("tile"), "node")) \
+        .withColumn("other", F.lit(0))
+
+
+def _second_units(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Texts of large buckets that are not yet linked to the first one, against every tile."""
+    large = members.filter("tiles > 1")
+    linked = links.select("bucket", F.col("a").alias("leader"), F.col("b").alias("node"))
+    rest = large.filter("node <> leader").join(linked, ["bucket", "leader", "node"], "left_anti")
+    parts = rest.groupBy("bucket").agg(F.sum("n_shingles").alias("shingles"), F.count("*").alias("texts")).select(
+        "bucket", _tiles("shingles", "texts").alias("parts"))
+    own = rest.join(parts, "bucket").select(
+        "bucket", _each("tiles").alias("tile"), F.pmod(F.xxhash64("bucket", "node"), "parts").cast("int").alias("other"), "node")
+    every = large.join(parts, "bucket").select("bucket", "tile", _each("parts").alias("other"), "node")
+    return own.unionByName(every).distinct()
 
 
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame, rule: NearDuplicateRule = NearDuplicateRule(),
@@ -199,26 +230,41 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, rule: NearDuplic
     """(doc_id, n_shingles, component_id, kept) of every row of ``docs``.
 
     ``component_id`` is the smallest id that links lead to, the row's own
-    included; ``kept`` marks that one document of each group.  Texts with fewer
-    words than a shingle count as one shingle.  Texts without words and null
-    texts have no shingles and stand alone.  Rows that repeat an id share its
-    component.  Other columns are not read.
+    included; ``kept`` marks rows that bear their group's smallest id.  Texts with
+    fewer words than a shingle count as one shingle.  Texts without words and null
+    texts have no shingles and stand alone.  Rows that repeat an id are judged
+    each by its own text.  Other columns are not read.
     """
-    source = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+    source = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.xxhash64(text_column).alias("text_key"),
+                         F.col(text_column).alias("text"))
     signed = cut_lineage(spark, source.mapInArrow(
-        _sign(rule), "doc_id long, n_shingles long, key_a long, key_b long, bands array<long>"))
-    with_words = signed.filter("n_shingles > 0")
-    classes = with_words.groupBy("key_a", "key_b", "n_shingles").agg(F.min("doc_id").alias("first_id"))
-    nodes = with_words.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    units = cut_lineage(spark, _tiles(nodes))
-    sets = source.join(units.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(
-        _node_sets(rule), "doc_id long, items binary, signature binary").dropDuplicates(["doc_id"])
-    work = units.join(sets, "doc_id").select("bucket", "tile", "other", "doc_id", F.struct("items", "signature").alias("payload"))
-    links = work.repartition("bucket", "tile", "other").sortWithinPartitions("bucket", "tile", "other", "doc_id") \
-        .mapInArrow(_link_units(rule), "a long, b long")
-    groups = connected_components(spark, links)
-    named = classes.join(groups, classes["first_id"] == groups["node"], "left").select(
-        "key_a", "key_b", "n_shingles", F.coalesce("component", "first_id").alias("component_id"))
-    return signed.drop("bands").join(named, ["key_a", "key_b", "n_shingles"], "left").select(
+        _sign(rule), "doc_id long, text_key long, n_shingles long, key_a long, key_b long, bands array<long>"))
+    same_set = ["key_a", "key_b", "n_shingles"]
+    classes = signed.filter("n_shingles > 0").groupBy(*same_set).agg(
+        F.min("doc_id").alias("first_id"), F.min(F.struct("doc_id", "text_key")).alias("row"), F.first("bands").alias("bands"))
+    classes = cut_lineage(spark, classes.select(*same_set, "first_id", "row.*", "bands").withColumn("node", F.monotonically_increasing_id()))
+    members = cut_lineage(spark, _members(classes))
+
+    def compared(units: DataFrame) -> DataFrame:
+        """(bucket, a, b): links within the units, whose texts are fetched and read once more."""
+        wanted = classes.join(units.select("node").distinct(), "node", "left_semi").select(
+            "node", "text_key", F.col("doc_id").alias("row_id"))
+        wanted = cut_lineage(spark, wanted)
+        named = with_hint(spark, source, wanted, "text_key").filter("_maybe").join(wanted, "text_key") \
+            .filter(F.col("doc_id").eqNullSafe(F.col("row_id"))).select("node", "text")
+        sets = named.mapInArrow(_node_sets(rule), "node long, items binary, signature binary").dropDuplicates(["node"])
+        work = units.join(sets, "node").select(*UNIT, "node", F.struct("items", "signature").alias("payload"))
+        return cut_lineage(spark, work.repartition(*UNIT).sortWithinPartitions(*UNIT, "node").mapInArrow(
+            _link_units(rule), "bucket long, a long, b long"))
+
+    links = compared(_first_units(members))
+    more = cut_lineage(spark, _second_units(members, links))
+    if not more.isEmpty():
+        links = links.unionByName(compared(more))
+    groups = connected_components(spark, links.select("a", "b"))
+    first_ids = groups.join(classes.select("node", "first_id"), "node").groupBy("component").agg(F.min("first_id").alias("component_id"))
+    named = classes.join(groups.join(first_ids, "component"), "node", "left").select(
+        *same_set, F.coalesce("component_id", "first_id").alias("component_id"))
+    return signed.select("doc_id", *same_set).join(named, same_set, "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")) \
         .withColumn("kept", F.col("doc_id") == F.col("component_id"))

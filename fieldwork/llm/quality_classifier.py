@@ -16,12 +16,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldwork.llm.partial_sums import SCHEMA, partial_table, summed_table
 from fieldwork.llm.text import ALPHANUMERIC, VISIBLE, Block, blocks, find_words, hash_spans, mix
-from fieldwork.session import cut_lineage
 
 BUCKETS = 1 << 13
 DIMENSIONS = 24
@@ -78,21 +77,6 @@ def _pooled(vectors: np.ndarray, block: Block) -> np.ndarray:
     return out
 
 
-def document_features(spark: SparkSession, docs: DataFrame, vectors: np.ndarray, id_column: str = "doc_id",
-                      text_column: str = "text") -> DataFrame:
-    """(doc_id, features) of every row; texts without words are all zeros."""
-    shared = spark.sparkContext.broadcast(vectors)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in blocks(batch.column(1)):
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(block.first, block.rows), pa.array([x.tobytes() for x in _pooled(shared.value, block)], pa.binary())],
-                    ["doc_id", "features"])
-
-    return docs.select(F.col(id_column).cast("long").alias("doc_id"), text_column).mapInArrow(run, "doc_id long, features binary")
-
-
 @dataclass
 class Network:
     """Two layers with standardised inputs; ``temperature`` calibrates the output."""
@@ -146,28 +130,54 @@ def fit_network(x: np.ndarray, y: np.ndarray, hidden: int = 32, epochs: int = 30
     return net
 
 
-def score_quality(spark: SparkSession, docs: DataFrame, labels: DataFrame, label_column: str = "quality",
-                  id_column: str = "doc_id", text_column: str = "text", max_labelled: int = 20_000) -> DataFrame:
-    """(doc_id, score) of every row: the probability of label 1.
+@dataclass
+class QualityModel:
+    """Word vectors and the network that reads texts through them."""
+
+    vectors: np.ndarray
+    network: Network
+
+    def probabilities(self, texts: pa.Array) -> np.ndarray:
+        parts = [self.network.probabilities(_pooled(self.vectors, block).astype(np.float64)) for block in blocks(texts)]
+        return np.concatenate([np.zeros(0), *parts])
 
-    ``labels`` has the id and a 0/1 label of the rows to learn from; rows with a
-    null label are passed over.  The network is fitted on at most ``max_labelled``
-    of them, drawn by a hash of the id; vectors and scores cover all texts.  Null
-    and empty texts are scored like texts without words.
+
+def fit_quality(spark: SparkSession, docs: DataFrame, labels: DataFrame, label_column: str = "quality",
+                id_column: str = "doc_id", text_column: str = "text", max_labelled: int = 20_000) -> QualityModel:
+    """Learn label 1 from the rows of ``docs`` that ``labels`` names by id, with a 0/1 label.
+
+    Word vectors cover all texts.  The network is fitted on at most
+    ``max_labelled`` labels, drawn by a hash of the id; null labels are passed over.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    features = cut_lineage(spark, document_features(spark, docs, word_vectors(docs)))
+    vectors = word_vectors(docs)
     known = labels.select(F.col(id_column).cast("long").alias("doc_id"), F.col(label_column).cast("int").alias("label")) \
         .filter("label IN (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_labelled)
-    rows = features.join(F.broadcast(known), "doc_id").orderBy("doc_id", "label").select("features", "label").collect()
+    shared = spark.sparkContext.broadcast(vectors)
+
+    @F.arrow_udf("binary")
+    def pooled(texts: pa.Array) -> pa.Array:
+        return pa.array([x.tobytes() for block in blocks(texts) for x in _pooled(shared.value, block)], pa.binary())
+
+    rows = docs.join(F.broadcast(known), "doc_id").select("doc_id", "label", pooled("text").alias("features")) \
+        .orderBy("doc_id", "label").select("features", "label").collect()
     x = np.array([np.frombuffer(r[0], np.float32) for r in rows], np.float64).reshape(-1, FEATURES)
-    network = fit_network(x, np.array([r[1] for r in rows], np.int64))
+    return QualityModel(vectors, fit_network(x, np.array([r[1] for r in rows], np.int64)))
+
+
+def quality_score(spark: SparkSession, model: QualityModel, text: Column) -> Column:
+    """The probability that a text has label 1; null and empty texts count as texts without words."""
+    shared = spark.sparkContext.broadcast(model)
+
+    @F.arrow_udf("double")
+    def probability(texts: pa.Array) -> pa.Array:
+        return pa.array(shared.value.probabilities(texts), pa.float64())
 
-    @F.pandas_udf("double")
-    def probability(packed):
-        import pandas as pd
+    return probability(text)
 
-        values = np.frombuffer(b"".join(packed), np.float32).reshape(-1, FEATURES)
-        return pd.Series(network.probabilities(values.astype(np.float64)))
 
-    return features.select("doc_id", probability("features").alias("score"))
+def score_quality(spark: SparkSession, docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
+                  text_column: str = "text", **fit) -> DataFrame:
+    """(doc_id, score) of every row of ``docs``, by a model fitted on ``labels`` (see ``fit_quality``)."""
+    model = fit_quality(spark, docs, labels, id_column=id_column, text_column=text_column, **fit)
+    return docs.select(F.col(id_column).cast("long").alias("doc_id"), quality_score(spark, model, F.col(text_column)).alias("score"))

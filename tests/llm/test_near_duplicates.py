@@ -3,6 +3,7 @@ from itertools import combinations
 
 import pytest
 
+from fieldwork.llm import near_duplicates
 from fieldwork.llm.near_duplicates import NearDuplicateRule, near_duplicate_groups
 
 
@@ -49,3 +50,25 @@ def test_buckets_cut_into_tiles_lose_no_link(spark, documents, prose, monkeypatc
 
 def test_empty_table(spark, documents):
     assert near_duplicate_groups(spark, documents([])).count() == 0
+
+
+def test_texts_that_share_an_id_are_judged_apart(spark, prose):
+    words = prose(100, 5).split()
+    near = " ".join([*words[:50], "changed", *words[51:]])
+    rows = [(8, prose(100, 4)), (8, " ".join(words)), (9, near), (None, near), (None, prose(40, 6)), (3, " ".join(words)), (3, " ".join(words))]
+    got = near_duplicate_groups(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or -1, r.component_id or -1) for r in got) == [(-1, -1), (-1, 3), (3, 3), (3, 3), (8, 3), (8, 8), (9, 3)]
+
+
+def test_most_texts_of_a_large_group_are_compared_with_one(spark, documents, prose, monkeypatch):
+    monkeypatch.setattr("fieldwork.llm.near_duplicates.TILE_TEXTS", 20)
+    words = prose(200, 5).split()
+    texts = [" ".join([*words[:k], f"changed{k}", *words[k + 1:]]) for k in range(200)]
+    source = documents(texts)
+    rows = near_duplicate_groups(spark, source).collect()
+    assert {r.component_id for r in rows} == {0}
+    classes = spark.createDataFrame([(i, 196, [1]) for i in range(200)], "node long, n_shingles long, bands array<long>")
+    members = near_duplicates._members(classes)
+    links = spark.createDataFrame([(1, 0, i) for i in range(1, 195)], "bucket long, a long, b long")
+    assert near_duplicates._first_units(members).count() == 200 + 9
+    assert near_duplicates._second_units(members, links).groupBy("tile", "other").count().count() == 10  # five texts left, ten tiles
