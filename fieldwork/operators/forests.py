@@ -47,11 +47,15 @@ def fit_forests(train: DataFrame, keys: Sequence[str], row_id: Sequence[str], x:
     trees answers null.  Rows without ``x`` or ``y`` are passed over.
     """
     keys = list(keys)
-    rows = train.filter(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
+    usable = train.filter(F.col(x).isNotNull() & F.col(y).isNotNull())
+    # Every row becomes a hundred, so even a small table is dealt to all cores first.
+    parts = max(train.sparkSession.sparkContext.defaultParallelism, int(train.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    rows = usable.repartition(parts, *keys, *row_id).select(
         *keys, F.col(x).alias("_x"), F.col(y).alias("_y"), F.struct(*row_id).alias("_row"),
         F.explode(F.sequence(F.lit(1), F.lit(max(sizes)))).alias("_tree"))
     drawn = rows.withColumn("_w", poisson_weight(*keys, "_row", "_tree", seed=seed)).filter("_w > 0")
-    leaves = drawn.groupBy(*keys, "_tree", "_x").agg((F.sum(F.col("_w") * F.col("_y")) / F.sum("_w")).alias("_mean"))
+    # One shuffle, by tree, serves the means and the order of the leaves.
+    leaves = drawn.repartition(*keys, "_tree").groupBy(*keys, "_tree", "_x").agg((F.sum(F.col("_w") * F.col("_y")) / F.sum("_w")).alias("_mean"))
     along = Window.partitionBy(*keys, "_tree").orderBy("_x")
     before = F.lag("_x").over(along)
     jumps = leaves.select(
