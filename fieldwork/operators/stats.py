@@ -15,6 +15,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldwork.session import cut_lineage
+
 
 # ---------------------------------------------------------------- ordering helpers
 
@@ -319,17 +321,25 @@ def simple_ols_by_key(df: DataFrame, keys: Sequence[str], y: str, x: str) -> Dat
 
 def roc_auc(df: DataFrame, label: str, score: str, keys: Sequence[str] = ()) -> DataFrame:
     """Area under the ROC curve: P(score of a positive > score of a negative),
-    ties counting one half.  Rows are first collapsed to distinct scores."""
+    ties counting one half.  Rows are first collapsed to distinct scores.
+
+    The negatives below a score are counted in two levels, within ranges of
+    scores and over whole ranges, so no task holds all scores of a key."""
     per = df.filter(F.col(score).isNotNull() & F.col(label).isNotNull()).groupBy(*keys, score).agg(
         F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).alias("pos"),
         F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).alias("neg"))
-    w = Window.partitionBy(*keys).orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    per = per.withColumn("neg_below", F.coalesce(F.sum("neg").over(w), F.lit(0)))
+    ranged = cut_lineage(df.sparkSession, per.repartitionByRange(*keys, score).withColumn("_range", F.spark_partition_id()))
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranged.groupBy(*keys, "_range").agg(F.sum("neg").alias("_neg")).select(
+        *keys, "_range", F.coalesce(F.sum("_neg").over(earlier), F.lit(0)).alias("_before"))
+    w = Window.partitionBy(*keys, "_range").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
+    per = ranged.withColumn("_within", F.coalesce(F.sum("neg").over(w), F.lit(0))).join(ranges, [*keys, "_range"]) \
+        .withColumn("neg_below", F.col("_before") + F.col("_within"))
     g = per.groupBy(*keys) if keys else per.groupBy()
     tot = g.agg(F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"),
                 F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("u"))
     return tot.select(*keys, F.col("positives").cast("long"), F.col("negatives").cast("long"),
-                      (F.col("u") / (F.col("positives") * F.col("negatives"))).alias("auc"))
+                      F.try_divide("u", F.col("positives") * F.col("negatives")).alias("auc"))
 
 
 def classification_report(df: DataFrame, label: str, pred: str) -> DataFrame:

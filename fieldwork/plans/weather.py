@@ -8,6 +8,8 @@ document) is the only thing brought to the driver.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,12 +35,12 @@ RESAMPLE_CELL = 0.008
 TRUTH_ELEMENTS = {"TMIN": "low", "TMAX": "high", "PRCP": "rain"}
 DAILY_MISSING = -9999.0
 
-# Unit conversions applied to daily grid layers: (variable, unit, formula of the value).
+# Unit conversions applied to daily grid layers: (variable, unit, formula of the value).  Configuration may hold others.
 UNIT_FORMULAS = (
-    ("accumulated_precip", "cm", lambda v: v / 10),
-    ("minimum_temperature", "C", lambda v: v - 273.15),
-    ("maximum_temperature", "C", lambda v: v - 273.15),
-    ("snowfall_in", "cm", lambda v: v * 2.54),
+    ("accumulated_precip", "cm", "value / 10"),
+    ("minimum_temperature", "C", "value - 273.15"),
+    ("maximum_temperature", "C", "value - 273.15"),
+    ("snowfall_in", "cm", "value * 2.54"),
 )
 
 # ---------------------------------------------------------------- reference SQL
@@ -300,27 +302,11 @@ def reclassified_grid(spark: SparkSession, root: str) -> DataFrame:
         .select("valid_date", "row", "col", "value_f", F.col("class").cast("short").alias("class"), "colour")
 
 
-def grid_unit_algebra(spark: SparkSession, root: str) -> DataFrame:
+def grid_unit_algebra(spark: SparkSession, root: str, formulas: Sequence[tuple[str, str, str]] = UNIT_FORMULAS) -> DataFrame:
     """Daily grid values converted to other units by a per-variable formula,
     then classed by the variable's class ranges where it has any."""
-    docs = lookup_docs(spark, root)
-    pref = preferred_table(spark, root)
-    outs = []
-    for variable, unit, formula in UNIT_FORMULAS:
-        outs.append(pref.filter(F.col("variable") == variable).select(
-            "valid_date", "variable", F.lit(unit).alias("unit"), "row", "col",
-            formula(F.col("value")).alias("value")))
-    converted = outs[0]
-    for o in outs[1:]:
-        converted = converted.unionByName(o)
-    ranges = class_ranges(docs)
-    r = ranges.select(F.col("variable").alias("_var"), F.col("low").alias("_lo"), F.col("high").alias("_hi"),
-                      F.col("class").alias("_class"), (F.col("position") == 0).alias("_first"))
-    v = F.col("value")
-    hit = (F.col("variable") == F.col("_var")) & (
-        (v > F.col("_lo")) | (F.col("_first") & (v == F.col("_lo")))) & (v <= F.col("_hi"))
-    return converted.join(F.broadcast(r), hit, "left").select(
-        "valid_date", "variable", "unit", "row", "col", "value", F.col("_class").cast("short").alias("class"))
+    return G.convert_layers(preferred_table(spark, root), formulas, class_ranges(lookup_docs(spark, root))).select(
+        "valid_date", "variable", "unit", "row", "col", "value", "class")
 
 
 def bilinear_resample(spark: SparkSession, root: str, cell: float = RESAMPLE_CELL) -> DataFrame:

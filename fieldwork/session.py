@@ -74,22 +74,24 @@ def ship_package(spark: SparkSession) -> None:
     sc.addPyFile(archive)
 
 
+#: Folders of local applications that name none, by application.
+_LOCAL_FOLDERS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for lineage cuts and job state.
 
-    The cluster names it in ``spark.checkpoint.dir``; when that is unset (a
-    local test session) a fresh folder under the system temp dir is used and
-    recorded in the session so later calls agree.
+    The cluster names it in ``spark.checkpoint.dir``.  Where that is unset, a
+    local application gets a fresh folder below the system's temp folder, the
+    same for all its jobs.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    context = spark.sparkContext
+    if not context.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    local = os.path.join(os.environ.get("TMPDIR", "/tmp"), f"fieldwork-ckpt-{uuid.uuid4().hex[:12]}")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    return _LOCAL_FOLDERS.setdefault(context.applicationId, os.path.join(tempfile.gettempdir(), f"fieldwork-ckpt-{uuid.uuid4().hex[:12]}"))
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
