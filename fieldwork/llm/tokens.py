@@ -2,7 +2,7 @@
 
 A byte-level BPE splits text before a single space that stands between two
 visible characters, whatever surrounds it.  Texts are cut there, the stretches
-are looked up by hash in a table that each Python worker keeps, and only unseen
+are looked up by hash in a table that each worker keeps, and only unseen
 ones are encoded, joined into one string.  They go through ``tiktoken``, which
 merges the same vocabulary several times faster than ``tokenizers``.  Texts with
 white space outside ASCII go through ``tokenizers`` whole, since the rule does
@@ -145,7 +145,7 @@ _encoders: dict[str, StretchEncoder] = {}
 
 
 def encoded_blocks(column: pa.Array, path: str) -> Iterator[tuple[Block, np.ndarray, np.ndarray]]:
-    """(block, ids, begins) for the whole column; the encoder stays with the Python worker."""
+    """(block, ids, begins) for the whole column; the encoder stays with the worker."""
     if path not in _encoders:
         _encoders[path] = StretchEncoder(path)
     for block in blocks(column):
