@@ -1,10 +1,10 @@
 """Visible text of HTML pages, laid out as a reader sees it.
 
 One pass over the tags keeps the stack of open elements, closing those whose end
-tags HTML lets authors leave out.  Each element collects its own content and
-hands it to its parent, rendered, when it closes: blocks on lines of their own,
-paragraphs apart, list items marked and indented, table cells in aligned
-columns, preformatted text as it stands.  Hidden elements hand on nothing.
+tags HTML lets authors leave out.  Blocks stand on lines of their own,
+paragraphs apart, and preformatted text as it is.  List items, cells, rows and
+tables collect their content and hand it on, rendered, when they close: items
+marked and indented, cells in aligned columns.  Hidden elements write nothing.
 There is no recursion, so nesting depth does not matter.
 """
 
@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +41,7 @@ NAME = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)")
 ATTRIBUTE_STOP = re.compile(r""">|=\s*(["'])""")
 #: A name, and its value in double quotes, in single quotes or bare.
 ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
+WHOLE_NUMBER = re.compile(r"\s*[+-]?[0-9]{1,9}")
 MAY_HIDE = re.compile("hidden|style", re.I)
 HIDING_STYLE = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)(?![\w-])", re.I)
 #: Marks inside collected text: line end, paragraph end, kept line end, kept space.
@@ -47,8 +50,16 @@ CONTROL = re.compile("[\x00-\x08\x0b\x0e-\x1f\x7f]+")
 GAP = re.compile(" *[\t\n\r\f\x01\x02\x03][ \t\n\r\f\x01\x02\x03]*|  +")
 #: Cells up to this width are padded to a common column width.
 ALIGNED_WIDTH = 60
-#: Lists and tables nested below this depth are laid out as plain blocks.
-LAYOUT_DEPTH = 256
+#: Elements that are laid out as a whole when they close; all others write straight into the one around them.
+LAID_OUT = frozenset("li table tr td th".split())
+#: Laid-out elements inside this many others become plain blocks.  Every level indents its content once more, so without
+#: a bound the text would grow with the square of the page: 20,000 nested items in 0.2 MB of page would fill 0.4 GB.
+LAYOUT_DEPTH = 64
+#: The most columns that one cell spans, and the most cells that reach down into one row; a few characters of markup
+#: must not move text aside without bound.
+WIDEST_SPAN = REACHING_CELLS = 100
+#: A cell that reaches down to its table's last row.
+LAST_ROW = 1 << 30
 
 
 def _decode(text: str) -> str:
@@ -73,108 +84,168 @@ def _keep(text: str) -> str:
     return text.replace("\n", BREAK).replace(" ", SPACE)
 
 
-class _Element:
-    __slots__ = ("name", "hidden", "parts", "items", "rows")
+def _hides(attributes: str) -> bool:
+    """Whether a tag has the attribute ``hidden`` or a style that hides; values of other attributes do not count."""
+    if not MAY_HIDE.search(attributes):
+        return False
+    for name, *values in ATTRIBUTE.findall(attributes):
+        name = name.lower()
+        if name == "hidden" or name == "style" and HIDING_STYLE.search(_decode("".join(values))):
+            return True
+    return False
+
+
+def _number(attributes: str, wanted: str) -> int | None:
+    """The whole number that a tag gives for an attribute; null where it gives none."""
+    for name, *values in ATTRIBUTE.findall(attributes) if wanted in attributes.lower() else ():
+        if name.lower() == wanted:
+            number = WHOLE_NUMBER.match("".join(values))
+            return int(number[0]) if number else None
+    return None
 
-    def __init__(self, name: str, hidden: bool):
-        self.name, self.hidden, self.parts = name, hidden, []
-        self.items, self.rows = 0, []
 
+def _placed(rows: list[list[tuple[str, int, int]]]) -> list[list[tuple[str, int, int]]]:
+    """Rows of (text, first column, end column) from rows of (text, columns, rows); cells that reach down move others aside."""
+    placed, reaching = [], []
+    for row in rows:
+        covered, column, cells, new = iter(sorted(reaching)), 0, [], []
+        above = next(covered, None)
+        for text, columns, down in row:
+            while above and above[0] <= column:
+                column, above = max(column, above[1]), next(covered, None)
+            cells.append((text, column, column + columns))
+            new.append((column, column + columns, down))
+            column += columns
+        placed.append(cells)
+        reaching = [(first, end, left - 1) for first, end, left in reaching + new if left > 1][:REACHING_CELLS]
+    return placed
 
-def _table(rows: list[list[str]]) -> str:
+
+def _table(rows: list[list[tuple[str, int, int]]]) -> str:
     """Cells in columns; a cell of several lines makes its row as many lines high."""
-    widths: list[int] = []
-    split = [[cell.split("\n") for cell in row] for row in rows if any(row)]
-    for row in split:
-        widths += [0] * (len(row) - len(widths))
-        for k, cell in enumerate(row):
-            widths[k] = max(widths[k], *(len(x) if len(x) <= ALIGNED_WIDTH else 0 for x in cell))
+    placed = [row for row in _placed(rows) if any(text for text, _, _ in row)]
+    starts = sorted({first for row in placed for _, first, _ in row})  # a column in which no cell starts takes no room
+    split = [[(text.split("\n"), bisect_left(starts, first), bisect_left(starts, end)) for text, first, end in row] for row in placed]
+    widths = [0] * len(starts)
+    for cell, first, end in sorted((c for row in split for c in row), key=lambda c: c[2] - c[1]):
+        width = max(len(x) if len(x) <= ALIGNED_WIDTH else 0 for x in cell)
+        widths[end - 1] += max(0, width - sum(widths[first:end]) - 2 * (end - first - 1))
     lines = []
     for row in split:
-        for k in range(max(map(len, row))):
-            lines.append("  ".join((cell[k] if k < len(cell) else "").ljust(w) for cell, w in zip(row, widths)).rstrip())
+        for k in range(max(len(cell) for cell, _, _ in row)):
+            pieces, column = [], 0
+            for cell, first, end in row:
+                pieces += [" " * w for w in widths[column:first]]
+                pieces.append((cell[k] if k < len(cell) else "").ljust(sum(widths[first:end]) + 2 * (end - first - 1)))
+                column = end
+            lines.append("  ".join(pieces).rstrip())
     return "\n".join(lines)
 
 
-def _close(stack: list[_Element]) -> None:
-    """Hand the innermost element's rendered content to its parent."""
-    element = stack.pop()
-    if element.hidden:
-        return
-    name, parent, content = element.name, stack[-1], "".join(element.parts)
-    if len(stack) > LAYOUT_DEPTH:
-        parent.parts.append(LINE + content + LINE if name in BLOCKS else content)
-        return
-    if name in ("td", "th") and (row := next((e for e in reversed(stack) if e.name in ("tr", "table")), None)):
-        row.rows.append(_settle(content).replace(SPACE, " "))
-        return
-    if name == "tr" and (table := next((e for e in reversed(stack) if e.name == "table"), None)):
-        table.parts.append(LINE + content)
-        table.rows.append(element.rows)
-        return
-    if name == "tr":  # a page fragment, or a row after its table's end
-        content = content + LINE + _keep(_table([element.rows]))
-    if name == "table":
-        loose = [r for r in element.rows if isinstance(r, str)]
-        rows = [r for r in element.rows if isinstance(r, list)] + ([loose] if loose else [])
-        content = content + LINE + _keep(_table(rows))
-    elif name == "li":
-        lists = [e for e in stack if e.name in ("ul", "ol", "menu")]
-        if lists:
-            lists[-1].items += 1
-        mark = f"{lists[-1].items}. " if lists and lists[-1].name == "ol" else "- "
-        content = _keep(mark + _settle(content).replace("\n\n", "\n").replace("\n", "\n" + " " * len(mark)))
-    edge = PARAGRAPH if name in PARAGRAPHS else LINE if name in BLOCKS else ""
-    if name in ("ul", "ol") and any(e.name == "li" for e in stack):
-        edge = LINE
-    parent.parts.append(edge + content + edge)
+class _Element:
+    """An open element.  It knows the list, row and table around it, so that none has to be searched for."""
+    __slots__ = ("name", "hidden", "kept", "depth", "parts", "edge", "list", "row", "table", "number", "span", "cells", "rows")
 
+    def __init__(self, name: str, attributes: str, parent: _Element | None, in_item: bool):
+        self.name, self.cells, self.rows = name, [], []
+        self.hidden = bool(parent and parent.hidden) or name in UNSEEN or _hides(attributes)
+        self.kept = name == "pre" or bool(parent and parent.kept)
+        self.edge = PARAGRAPH if name in PARAGRAPHS else LINE if name in BLOCKS else ""
+        if name in ("ul", "ol") and in_item:
+            self.edge = LINE
+        self.depth = parent.depth + (name in LAID_OUT) if parent else 0
+        self.parts = parent.parts if parent and not self.laid_out else []
+        self.list = self.row = self.table = None
+        if parent:
+            self.list = parent if parent.name in ("ul", "ol", "menu") else parent.list
+            self.row = parent if parent.name in ("tr", "table") and parent.laid_out else parent.row
+            self.table = parent if parent.name == "table" and parent.laid_out else parent.table
+        #: The number of an item, or of the last item of a list.
+        self.number = _number(attributes, "value") if name == "li" else 0
+        if name == "ol" and (start := _number(attributes, "start")) is not None:
+            self.number = start - 1
+        self.span = (1, 1)
+        if name in ("td", "th"):
+            down = _number(attributes, "rowspan")
+            self.span = (min(max(_number(attributes, "colspan") or 1, 1), WIDEST_SPAN), LAST_ROW if down == 0 else max(down or 1, 1))
 
-def _hides(attributes: str) -> bool:
-    """Whether a tag has the attribute ``hidden`` or a style that hides; values of other attributes do not count."""
-    if not MAY_HIDE.search(attributes):
-        return False
-    for name, *values in ATTRIBUTE.findall(attributes):
-        name = name.lower()
-        if name == "hidden" or name == "style" and HIDING_STYLE.search(_decode("".join(values))):
-            return True
-    return False
+    @property
+    def laid_out(self) -> bool:
+        return self.name in LAID_OUT and self.depth <= LAYOUT_DEPTH
 
+    def lay_out(self, parent: _Element) -> None:
+        """Hand the rendered content to the row, the table or the parent."""
+        name, content = self.name, "".join(self.parts)
+        if name in ("td", "th") and self.row:
+            self.row.cells.append((_settle(content).replace(SPACE, " "), *self.span))
+            return
+        if name == "tr" and self.table:
+            self.table.parts.append(LINE + content)
+            self.table.rows.append(self.cells)
+            return
+        if name in ("tr", "table"):  # a row without a table is a page fragment, or stands after its table's end
+            content = content + LINE + _keep(_table(self.rows + [self.cells]))
+        elif name == "li":
+            if self.list:
+                self.list.number = self.list.number + 1 if self.number is None else self.number
+            mark = f"{self.list.number}. " if self.list and self.list.name == "ol" else "- "
+            content = _keep(mark + _settle(content).replace("\n\n", "\n").replace("\n", "\n" + " " * len(mark)))
+        parent.parts.append(self.edge + content + self.edge)
 
-def _open(stack: list[_Element], name: str, attributes: str) -> None:
-    if stack[-1].name == "head" and name not in HEAD_CONTENT:
-        _close(stack)
-    ends = IMPLIED_ENDS.get(name, ())
-    barriers = BARRIERS.get(name) or BARRIERS["p"]
-    for depth in range(len(stack) - 1, max(0, len(stack) - 64), -1):
-        if stack[depth].name in ends:
-            while len(stack) > depth:
-                _close(stack)
-        elif stack[depth].name in barriers:
-            break
-    hidden = stack[-1].hidden or name in UNSEEN or _hides(attributes)
-    if name == "br":
-        stack[-1].parts.append(BREAK)
-    elif name in EMPTY:
-        if name == "hr":
-            stack[-1].parts.append(PARAGRAPH)
-    else:
-        stack.append(_Element(name, hidden))
+
+class _Page:
+    """The open elements, outermost first, and the places where those of each name stand."""
+
+    def __init__(self):
+        self.stack, self.places = [_Element("", "", None, False)], defaultdict(list)
+
+    def write(self, text: str) -> None:
+        if not self.stack[-1].hidden:
+            self.stack[-1].parts.append(text)
+
+    def end_head(self) -> None:
+        if self.stack[-1].name == "head":
+            self.close(len(self.stack) - 1)
+
+    def close(self, place: int) -> None:
+        """Close the element at a place and all inside it."""
+        while len(self.stack) > place:
+            element = self.stack.pop()
+            self.places[element.name].pop()
+            if element.laid_out and not element.hidden:
+                element.lay_out(self.stack[-1])
+            elif not element.hidden:
+                element.parts.append(element.edge)
+
+    def open(self, name: str, attributes: str) -> None:
+        if name not in HEAD_CONTENT:
+            self.end_head()
+        barrier = max((self.places[b][-1] for b in BARRIERS.get(name) or BARRIERS["p"] if self.places[b]), default=0)
+        ended = [at[bisect_right(at, barrier)] for e in IMPLIED_ENDS.get(name, ()) if (at := self.places[e]) and at[-1] > barrier]
+        if ended:
+            self.close(min(ended))
+        if name in EMPTY:
+            self.write(BREAK if name == "br" else PARAGRAPH if name == "hr" else "")
+            return
+        element = _Element(name, attributes, self.stack[-1], bool(self.places["li"]))
+        if not element.laid_out and not element.hidden:
+            element.parts.append(element.edge)
+        self.places[name].append(len(self.stack))
+        self.stack.append(element)
 
 
 def visible_text(page: str | None) -> str:
     """The page's visible text.  Null and empty pages give an empty text; broken markup never fails."""
     page = CONTROL.sub("", page or "")
-    stack, at, unclosed = [_Element("", False)], 0, set()
-    open_names: dict[str, int] = {}
+    tree, at, unclosed = _Page(), 0, set()
     while at < len(page):
         tag = page.find("<", at)
         tag = len(page) if tag < 0 else tag
-        if stack[-1].name == "head" and page[at:tag].strip(" \t\n\r\f"):
-            _close(stack)
-        if tag > at and not stack[-1].hidden:
+        if tree.stack[-1].name == "head" and page[at:tag].strip(" \t\n\r\f"):
+            tree.end_head()
+        if tag > at and not tree.stack[-1].hidden:
             text = _decode(page[at:tag])
-            stack[-1].parts.append(_keep(text) if any(e.name == "pre" for e in stack[-4:]) else text)
+            tree.write(_keep(text) if tree.stack[-1].kept else text)
         if tag == len(page):
             break
         name = NAME.match(page, tag)
@@ -186,9 +257,8 @@ def visible_text(page: str | None) -> str:
                 end = page.find(">", tag)
                 at = end + 1 if end >= 0 else len(page)
             else:
-                if stack[-1].name == "head":
-                    _close(stack)
-                stack[-1].parts.append("" if stack[-1].hidden else "<")
+                tree.end_head()
+                tree.write("<")
                 at = tag + 1
             continue
         end = name.end()
@@ -206,25 +276,20 @@ def visible_text(page: str | None) -> str:
             end = len(page)
         at, kind = end, name[2].lower()
         if name[1]:
-            if open_names.get(kind, 0) and any(e.name == kind for e in reversed(stack)):
-                while stack[-1].name != kind:
-                    _close(stack)
-                _close(stack)
-                open_names[kind] -= 1
+            if tree.places[kind]:
+                tree.close(tree.places[kind][-1])
             elif kind == "p":
-                stack[-1].parts.append(PARAGRAPH)
+                tree.write(PARAGRAPH)
             continue
-        _open(stack, kind, page[name.end():end])
-        open_names[kind] = open_names.get(kind, 0) + 1
+        tree.open(kind, page[name.end():end])
         if kind in RAW:
             close = re.compile(f"</{kind}(?=[\\s/>])", re.I).search(page, at)
             stop = close.start() if close else len(page)
-            if not stack[-1].hidden:
-                stack[-1].parts.append(_keep(_decode(page[at:stop])))
+            if not tree.stack[-1].hidden:
+                tree.write(_keep(_decode(page[at:stop])))
             at = stop
-    while len(stack) > 1:
-        _close(stack)
-    return _settle("".join(stack[0].parts)).replace(SPACE, " ")
+    tree.close(1)
+    return _settle("".join(tree.stack[0].parts)).replace(SPACE, " ")
 
 
 def extract_text(pages: DataFrame, html_column: str = "html", text_column: str = "text") -> DataFrame:
