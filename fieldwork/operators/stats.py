@@ -301,14 +301,13 @@ def linear_prediction(beta: Sequence[float], xs: Sequence[str]) -> F.Column:
 
 
 def regression_metrics(df: DataFrame, y: str, pred: str, keys: Sequence[str] = ()) -> DataFrame:
-    """MSE, RMSE, R^2 = 1 - SSE/SST and cost SSE/(2n), per key."""
+    """MSE, RMSE, R^2 = 1 - SSE/SST (null where ``y`` does not vary) and cost SSE/(2n), per key; null without rows."""
     g = df.groupBy(*keys) if keys else df.groupBy()
     m = g.agg(F.count("*").alias("n"), F.sum((F.col(y) - F.col(pred)) ** 2).alias("sse"),
               F.var_pop(y).alias("vy"))
-    return m.select(*keys, "n", (F.col("sse") / F.col("n")).alias("mse"),
-                    F.sqrt(F.col("sse") / F.col("n")).alias("rmse"),
-                    (1 - F.col("sse") / (F.col("vy") * F.col("n"))).alias("r2"),
-                    (F.col("sse") / (2 * F.col("n"))).alias("cost"))
+    mse = F.try_divide("sse", "n")
+    return m.select(*keys, "n", mse.alias("mse"), F.sqrt(mse).alias("rmse"),
+                    (1 - F.try_divide("sse", F.col("vy") * F.col("n"))).alias("r2"), (mse / 2).alias("cost"))
 
 
 def simple_ols_by_key(df: DataFrame, keys: Sequence[str], y: str, x: str) -> DataFrame:

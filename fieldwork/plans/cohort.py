@@ -91,13 +91,16 @@ def cross_validated_lines(subjects: DataFrame, k: int = 10) -> DataFrame:
     all out-of-fold predictions.
 
     Training moments of a fold are the totals minus that fold's moments, so
-    the data is read once whatever ``k`` is.
+    the data is read once whatever ``k`` is.  R2 is null where a fold's pressures
+    are all equal; without complete rows there are no folds and the result is empty.
     """
     spark = subjects.sparkSession
     rows = subjects.dropna(subset=["sys_bp", "age", "bmi"]) \
         .select("subject_id", F.col("sys_bp").alias("y"), F.col("age").alias("x1"), F.log("bmi").alias("x2"))
-    folded = ST.contiguous_folds(rows, ["subject_id"], k).persist()
+    folded = cut_lineage(spark, ST.contiguous_folds(rows, ["subject_id"], k))
     per_fold = folded.groupBy("fold").agg(*ST.moment_aggs("y", ["x1", "x2"])).collect()
+    if not per_fold:
+        return spark.createDataFrame([], "fold int, rows long, b0 double, b_age double, b_logbmi double, r2 double, rmse double")
     total = {c: sum((r[c] or 0) for r in per_fold) for c in per_fold[0].asDict() if c != "fold"}
     coefs = []
     for r in per_fold:
@@ -111,13 +114,13 @@ def cross_validated_lines(subjects: DataFrame, k: int = 10) -> DataFrame:
     fm = scored.groupBy("fold", "b0", "b_age", "b_logbmi").agg(
         F.count("*").alias("rows"), F.sum((F.col("y") - F.col("pred")) ** 2).alias("sse"),
         F.var_pop("y").alias("vy"))
-    per = fm.select("fold", "rows", "b0", "b_age", "b_logbmi", (1 - F.col("sse") / (F.col("vy") * F.col("rows"))).alias("r2"),
+    per = fm.select("fold", "rows", "b0", "b_age", "b_logbmi", (1 - F.try_divide("sse", F.col("vy") * F.col("rows"))).alias("r2"),
                     F.sqrt(F.col("sse") / F.col("rows")).alias("rmse"))
     pooled = scored.agg(F.count("*").alias("rows"), F.sum((F.col("y") - F.col("pred")) ** 2).alias("sse"),
                         F.var_pop("y").alias("vy")).select(
         F.lit(0).alias("fold"), "rows", F.lit(None).cast("double").alias("b0"),
         F.lit(None).cast("double").alias("b_age"), F.lit(None).cast("double").alias("b_logbmi"),
-        (1 - F.col("sse") / (F.col("vy") * F.col("rows"))).alias("r2"), F.sqrt(F.col("sse") / F.col("rows")).alias("rmse"))
+        (1 - F.try_divide("sse", F.col("vy") * F.col("rows"))).alias("r2"), F.sqrt(F.col("sse") / F.col("rows")).alias("rmse"))
     return per.unionByName(pooled).select(F.col("fold").cast("int"), F.col("rows").cast("long"), "b0", "b_age",
                                           "b_logbmi", "r2", "rmse")
 
@@ -128,8 +131,11 @@ def descend(xtx: np.ndarray, xty: np.ndarray, yy: float, n: int, rate: float = 0
 
     ``theta -= rate/n * (X'X theta - X'y)``; cost ``SSE/(2n)`` with
     ``SSE = theta'X'X theta - 2 theta'X'y + y'y``.  Stops after the first step
-    whose cost moves by at most ``tol``.
+    whose cost moves by at most ``tol``; never getting there is an error.  Without
+    rows there are no steps.
     """
+    if not n:
+        return []
     theta = np.zeros(len(xty))
     cost = lambda t: float((t @ xtx @ t - 2 * t @ xty + yy) / (2 * n))
     prev = cost(theta)
@@ -141,6 +147,8 @@ def descend(xtx: np.ndarray, xty: np.ndarray, yy: float, n: int, rate: float = 0
         if abs(prev - c) <= tol:
             break
         prev = c
+    else:
+        raise ArithmeticError(f"the cost still moves after {max_steps} steps; try another rate than {rate}")
     return trace
 
 
@@ -201,25 +209,29 @@ def pressure_predictions(spark: SparkSession, root: str, out: str | None = None,
     New subjects have no outcome yet.  The cross-validated line takes the
     coefficients of its best fold and competes with its pooled error; gradient
     descent is fitted on the first 70 percent of the subjects and judged on the
-    rest.  Subjects without a positive bmi get a null prediction.  The result is
-    written to ``out`` as delimited text with a header.
+    rest.  Subjects without a positive bmi get a null prediction, and so do all where
+    no known subject is complete.  The result is written to ``out`` as delimited text
+    with a header.
     """
     subjects = cohort(spark, root)
     known = subjects.filter(F.col("ten_year_chd").isNotNull() & (F.col("bmi") > 0))
     folds = cross_validated_lines(known).collect()
-    best = max((f for f in folds if f.fold > 0), key=lambda f: (f.r2, -f.fold))
-    line_error = next(f.rmse for f in folds if f.fold == 0)
+    best = max((f for f in folds if f.fold > 0), key=lambda f: (f.r2 is not None, f.r2 or 0.0, -f.fold), default=None)
+    line_error = next((f.rmse for f in folds if f.fold == 0), None)
 
     ordered = ST.row_index(known.select("subject_id", "age", "bmi", "sys_bp"), ["subject_id", "age", "bmi", "sys_bp"], "_i")
     cut = F.bround(F.lit(known.count() * 0.7)).cast("long")
     complete = ordered.dropna(subset=["sys_bp", "age"])
     fitted_on = complete.filter(F.col("_i") < cut)
     z = z_scores(fitted_on, ("age", "bmi"))
-    theta = pressure_descent(fitted_on, z, rate)[-1][2:]
-    descended = F.lit(theta[0]) + F.lit(theta[1]) * z[0] + F.lit(theta[2]) * z[1]
+    trace = pressure_descent(fitted_on, z, rate)
+    theta = trace[-1][2:] if trace else (None,) * 3
+    descended = F.lit(theta[0]).cast("double") + F.lit(theta[1]) * z[0] + F.lit(theta[2]) * z[1]
     descent_error = complete.filter(F.col("_i") >= cut).agg(F.sqrt(F.avg((F.col("sys_bp") - descended) ** 2))).first()[0]
 
-    if descent_error is None or line_error <= descent_error:
+    if best is None:
+        name, error, formula = F.lit(None).cast("string"), F.lit(None).cast("double"), F.lit(None).cast("double")
+    elif descent_error is None or line_error <= descent_error:
         name, error = "CrossValidation", line_error
         formula = F.lit(best.b0) + F.lit(best.b_age) * F.col("age") + F.lit(best.b_logbmi) * F.log("bmi")
     else:

@@ -71,11 +71,14 @@ def power_minibatch_refine(spark: SparkSession, root: str, chunk: int = 10000, r
     Spark computes the moments of every chunk (``X'X``, ``X'y``, ``y'y``) in
     one grouped pass; the steps replay over those summaries, so each step's
     gradient and the MSE after it (on its chunk and on all rows) are exact.
+    Without readings there are no steps and the result is empty.
     """
     df = clean_readings(spark, root)
     idx = ST.row_index(df, ["reading_ts", "meter_id"], "_i").withColumn("chunk", F.floor(F.col("_i") / chunk))
     p = len(PREDICTORS) + 1
     per = idx.groupBy("chunk").agg(*ST.moment_aggs(TARGET, PREDICTORS)).orderBy("chunk").collect()
+    if not per:
+        return spark.createDataFrame([], "step long, chunk_rows long, chunk_mse double, total_mse double, mean_chunk_mse double")
     total = {c: sum((r[c] or 0) for r in per) for c in per[0].asDict() if c != "chunk"}
     txx, txy, tyy, tn, _ = ST.moments_to_arrays(total, p)
     theta = ST.solve_normal(txx, txy)

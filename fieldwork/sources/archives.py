@@ -28,16 +28,18 @@ def read_series_json(spark: SparkSession, path: str) -> DataFrame:
         .filter("value IS NOT NULL AND NOT isnan(value) AND valid_time IS NOT NULL")
 
 
-def read_year_files(spark: SparkSession, folder: str, last_day: dt.date, days: int = 5) -> DataFrame:
+def read_year_files(spark: SparkSession, folder: str, last_day: dt.date | None, days: int = 5) -> DataFrame:
     """Daily readings of ``last_day`` and the ``days - 1`` days before it.
 
     ``folder`` holds gzip files without header in folders ``year=YYYY``; only
     those of the wanted years are opened, and a year without a folder is skipped.
+    Without a last day there is nothing to load, and the result is empty.
     """
-    first_day = last_day - dt.timedelta(days=days - 1)
+    last = F.lit(last_day).cast("date")
+    first = F.date_sub(last, days - 1)
     columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS["daily_readings"].fields)
     lines = spark.read.schema(f"{columns}, year int").option("escape", '"').csv(folder) \
-        .filter(F.col("year").between(first_day.year, last_day.year))
+        .filter(F.col("year").between(F.year(first), F.year(last)))
     blank_to_null = {c: F.when(F.col(c) != "", F.col(c)) for c in ("mflag", "qflag", "obs_time")}
     return lines.withColumns({"obs_date": parse_compact_date("obs_date"), **blank_to_null}) \
-        .filter(F.col("obs_date").between(F.lit(first_day), F.lit(last_day))).drop("year")
+        .filter(F.col("obs_date").between(first, last)).drop("year")
