@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from fieldwork.operators import grids as G
 from fieldwork.plans.verification import LOCAL_NEIGHBOURS, known_stations, local_regression, with_target_elevation
 from fieldwork.plans.weather import DEFAULT_AS_OF, RESAMPLE_CELL, horizon_aggregates, spec_of
+from fieldwork.session import cut_lineage
 from fieldwork.sources.lookup import class_ranges, lookup_docs, palette
 
 # Statistic of the horizon window drawn for each variable.
@@ -63,7 +64,7 @@ def horizon_surfaces(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
     cells = cells.select(F.concat_ws(":", "row", "col").alias("qid"), G.cell_x(F.col("col"), fine).alias("x"),
                          G.cell_y(F.col("row"), fine).alias("y"))
     cells = with_target_elevation(spark, root, cells)
-    points = station_aggregates(spark, root, as_of)
+    points = cut_lineage(spark, station_aggregates(spark, root, as_of))
     # One small row per (step, variable) with data: the layers to draw.
     layers = points.select("obs_date", "variable").distinct()
     targets = cells.crossJoin(layers).select("obs_date", "variable", "qid", "x", "y", "target_elevation")
