@@ -11,7 +11,10 @@ from there on.  Forests of 10, 20, ... trees share their trees, so one pass serv
 all sizes.
 
 A tree learns from a sample drawn with replacement: each row counts as often as a
-Poisson number with mean 1, drawn by a hash of the row and the tree.
+Poisson number with mean 1, drawn by a hash of the row and the tree.  Rows are
+shuffled once, as they are; what the trees make of them is worked out key by key
+and never stored, so disk use does not grow with the number of trees.  A key's rows
+meet in one task, which suits series: ten years of hours are 88,000 rows.
 """
 
 from __future__ import annotations
@@ -20,18 +23,25 @@ import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: Forest sizes to choose from.
 SIZES = tuple(range(10, 101, 10))
 
 
+#: Chances of drawing 0, at most 1, at most 2, ...
+_SHARES = [math.exp(-1) / math.factorial(k) for k in range(18)]
+_AT_MOST = [sum(_SHARES[:k + 1]) for k in range(17)]
+
+
 def poisson_weight(*row: Column | str, seed: int = 0) -> Column:
     """A repeatable Poisson number with mean 1 from a row's values."""
     unit = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *row), 11) / float(1 << 53)
-    shares = [math.exp(-1) / math.factorial(k) for k in range(18)]
-    return reduce(Column.__add__, ((unit >= sum(shares[:k + 1])).cast("int") for k in range(17)))
+    return reduce(Column.__add__, ((unit >= share).cast("int") for share in _AT_MOST))
 
 
 def _value(size: int) -> str:
@@ -40,55 +50,102 @@ def _value(size: int) -> str:
 
 def fit_forests(train: DataFrame, keys: Sequence[str], row_id: Sequence[str], x: str, y: str, sizes: Sequence[int] = SIZES,
                 seed: int = 0) -> DataFrame:
-    """(keys, border, value_10, value_20, ...): what each forest answers above each border, up to the next one.
+    """(keys, x, y, draw): the rows that each key's trees learn from, each with the hash that its draws start from.
 
-    The first border of a key is minus infinity.  ``row_id`` tells the rows of a
-    key apart.  Trees whose sample came out empty have no say; a forest of such
-    trees answers null.  Rows without ``x`` or ``y`` are passed over.
+    ``row_id`` tells the rows of a key apart.  Trees whose sample came out empty
+    have no say; a forest of such trees answers null.  Rows without ``x`` or ``y``
+    are passed over.
     """
     keys = list(keys)
     usable = train.filter(F.col(x).isNotNull() & F.col(y).isNotNull())
-    # Every row becomes a hundred, so even a small table is dealt to all cores first.
+    # Few rows make much work, so they are dealt to all cores.
     parts = max(train.sparkSession.sparkContext.defaultParallelism, int(train.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    rows = usable.repartition(parts, *keys, *row_id).select(
-        *keys, F.col(x).alias("_x"), F.col(y).alias("_y"), F.struct(*row_id).alias("_row"),
-        F.explode(F.sequence(F.lit(1), F.lit(max(sizes)))).alias("_tree"))
-    drawn = rows.withColumn("_w", poisson_weight(*keys, "_row", "_tree", seed=seed)).filter("_w > 0")
-    # One shuffle, by tree, serves the means and the order of the leaves.
-    leaves = drawn.repartition(*keys, "_tree").groupBy(*keys, "_tree", "_x").agg((F.sum(F.col("_w") * F.col("_y")) / F.sum("_w")).alias("_mean"))
-    along = Window.partitionBy(*keys, "_tree").orderBy("_x")
-    before = F.lag("_x").over(along)
-    jumps = leaves.select(
-        *keys, "_tree", F.when(before.isNull(), float("-inf")).otherwise((before + F.col("_x")) / 2).alias("border"),
-        (F.col("_mean") - F.coalesce(F.lag("_mean").over(along), F.lit(0.0))).alias("_jump"))
-    of_size = lambda size, value: F.when(F.col("_tree") <= size, value)
-    borders = jumps.groupBy(*keys, "border").agg(
-        *(F.sum(of_size(s, F.col("_jump"))).alias(f"_jump_{s}") for s in sizes),
-        *(F.count(of_size(s, F.lit(1))).alias(f"_trees_{s}") for s in sizes))
-    upwards = Window.partitionBy(*keys).orderBy("border").rowsBetween(Window.unboundedPreceding, 0)
-    answers = borders.select(*keys, "border", *(
-        (F.sum(f"_jump_{s}").over(upwards) / F.nullif(F.first(f"_trees_{s}").over(upwards), F.lit(0))).alias(_value(s)) for s in sizes))
+    draw = F.xxhash64(F.lit(seed), *keys, F.struct(*row_id))
+    return usable.select(*keys, F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"),
+                         draw.alias("draw", metadata={"sizes": list(sizes)})).repartition(parts, *keys)
+
+
+def _sizes(forests: DataFrame) -> list[int]:
+    return forests.schema["draw"].metadata["sizes"]
+
+
+def _weights(draw: np.ndarray, trees: np.ndarray) -> np.ndarray:
+    """:func:`poisson_weight` of every row (down) for every tree (across).
+
+    The hash of several columns is a chain, so the tree, its last column, is added here.
+    """
+    one, two, three, five = (np.uint64(p) for p in (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5))
+    h = (draw.view(np.uint64)[:, None] + five + np.uint64(4)) ^ (trees.astype(np.uint64) * one)
+    h = (h << np.uint64(23) | h >> np.uint64(41)) * two + three
+    h = (h ^ h >> np.uint64(33)) * two
+    h = (h ^ h >> np.uint64(29)) * three
+    return np.searchsorted(_AT_MOST, ((h ^ h >> np.uint64(32)) >> np.uint64(11)) / float(1 << 53), side="right").astype(float)
+
+
+def _step_functions(rows: pd.DataFrame, sizes: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+    """(borders, values by size and border): what one key's forests answer above each border, up to the next one.
+
+    The first border is minus infinity.
+    """
+    rows = rows.sort_values(["x", "y", "draw"])  # sums do not depend on the order of arrival
+    x, y, draw = (rows[c].to_numpy() for c in ("x", "y", "draw"))
+    starts = np.flatnonzero(np.append(True, x[1:] != x[:-1]))
+    parts = []
+    for at in range(0, max(sizes), 25):  # a few trees at a time, for memory's sake
+        weight = _weights(draw, np.arange(at, min(at + 25, max(sizes))) + 1)
+        count, total = (np.add.reduceat(w, starts, axis=0).T for w in (weight, weight * y[:, None]))
+        tree, leaf = np.nonzero(count)
+        parts.append((tree + at, x[starts][leaf], total[tree, leaf] / count[tree, leaf]))
+    tree, seen, mean = (np.concatenate(c) for c in zip(*parts))
+    if not len(tree):
+        return np.array([-np.inf]), np.full((len(sizes), 1), np.nan)
+    first = np.diff(tree, prepend=-1) != 0
+    borders, place = np.unique(np.where(first, -np.inf, (np.roll(seen, 1) + seen) / 2), return_inverse=True)
+    jump = mean - np.where(first, 0, np.roll(mean, 1))
+    values = np.full((len(sizes), len(borders)), np.nan)
+    for i, size in enumerate(sizes):
+        inside = tree < size
+        if inside.any():
+            values[i] = np.cumsum(np.bincount(place[inside], jump[inside], len(borders))) / (first & inside).sum()
     # Sums of jumps may leave the range of ``y`` by a rounding error.
-    span = train.groupBy(*keys).agg(F.min(y).alias("_low"), F.max(y).alias("_high"))
-    inside = lambda v: F.when(F.col(v).isNotNull(), F.greatest("_low", F.least("_high", v))).alias(v)
-    return answers.join(span, keys).select(*keys, "border", *(inside(_value(s)) for s in sizes))
+    return borders, np.clip(values, y.min(), y.max())
+
+
+def _answers(borders: np.ndarray, values: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """A value on a border belongs below it."""
+    return values[..., np.searchsorted(borders, x, side="left") - 1]
+
+
+def _fields(table: DataFrame, keys: Sequence[str], *more: tuple[str, str]) -> T.StructType:
+    return reduce(lambda schema, field: schema.add(*field), more, T.StructType([table.schema[k] for k in keys]))
 
 
 def predict_forests(forests: DataFrame, points: DataFrame, keys: Sequence[str], x: str) -> DataFrame:
     """``points`` with the answers ``value_*`` of their key's forests; points of keys without a forest are left out.
 
-    Each distinct value of a key is looked up once, so a key with very many
-    points costs no more than its different values.
+    ``forests`` come from :func:`fit_forests` or, as steps, from :func:`chosen_steps`.
+    Each distinct value of a key is looked up once.
     """
     keys = list(keys)
-    values = [c for c in forests.columns if c not in (*keys, "border")]
-    asked = points.select(*keys, F.col(x).alias("border")).distinct()
-    both = forests.withColumn("_step", F.lit(1)).unionByName(asked.withColumn("_step", F.lit(0)), allowMissingColumns=True)
-    # A value on a border belongs below it, so the question comes first.
-    upwards = Window.partitionBy(*keys).orderBy("border", "_step").rowsBetween(Window.unboundedPreceding, 0)
-    answered = both.select(*keys, F.col("border").alias(x), "_step", *(F.last(v, ignorenulls=True).over(upwards).alias(v) for v in values)) \
-        .filter("_step = 0").drop("_step")
-    return points.join(answered, [*keys, x])
+    steps = "border" in forests.columns
+    sizes = None if steps else _sizes(forests)
+    names = [c for c in forests.columns if c not in (*keys, "border")] if steps else [_value(s) for s in sizes]
+
+    def look_up(known: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+        if known.empty or asked.empty:
+            return pd.DataFrame(columns=[*keys, x, *names])
+        if steps:
+            known = known.sort_values("border")
+            borders, values = known["border"].to_numpy(), known[names].to_numpy(float).T
+        else:
+            borders, values = _step_functions(known, sizes)
+        found = pd.DataFrame(_answers(borders, values, asked[x].to_numpy(float)).T, columns=names, index=asked.index)
+        return pd.concat([asked, found], axis=1)
+
+    asked = points.select(*(F.col(c).alias(c) for c in (*keys, x))).filter(F.col(x).isNotNull()).distinct()
+    answered = forests.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(
+        look_up, _fields(points, [*keys, x], *((name, "double") for name in names)))
+    return points.join(answered.select(*keys, x, *(F.nanvl(name, F.lit(None).cast("double")).alias(name) for name in names)), [*keys, x])
 
 
 def choose_forests(forests: DataFrame, test: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFrame:
@@ -96,32 +153,55 @@ def choose_forests(forests: DataFrame, test: DataFrame, keys: Sequence[str], x:
 
     A key without test rows keeps its largest forest, with a null error.
     """
-    keys = list(keys)
-    sizes = [int(c.rsplit("_", 1)[1]) for c in forests.columns if c not in (*keys, "border")]
-    errors = predict_forests(forests, test, keys, x).groupBy(*keys).agg(
-        *(F.sqrt(F.avg((F.col(y) - F.col(_value(s))) ** 2)).alias(f"_rmse_{s}") for s in sizes))
-    ranked = F.array(*(F.struct(F.col(f"_rmse_{s}").alias("rmse"), F.lit(s).alias("trees")) for s in sizes))
-    best = errors.select(*keys, F.array_min(F.filter(ranked, lambda r: r["rmse"].isNotNull())).alias("_best"))
-    return forests.select(*keys).distinct().join(best, keys, "left").select(
-        *keys, F.coalesce("_best.trees", F.lit(max(sizes))).alias("trees"), "_best.rmse")
+    keys, sizes = list(keys), _sizes(forests)
+
+    def choose(known: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        if known.empty:
+            return pd.DataFrame(columns=[*keys, "trees", "rmse"])
+        trees, rmse = max(sizes), None
+        if len(rows):
+            rows = rows.sort_values(["_x", "_y"])
+            answers = _answers(*_step_functions(known, sizes), rows["_x"].to_numpy(float))
+            errors = np.sqrt(((answers - rows["_y"].to_numpy(float)) ** 2).mean(axis=1))
+            if not np.isnan(errors).all():
+                rmse = np.nanmin(errors)
+                trees = min(s for s, e in zip(sizes, errors) if e == rmse)
+        return known[keys].head(1).assign(trees=trees, rmse=rmse)
+
+    judged = test.select(*(F.col(k).alias(k) for k in keys), F.col(x).alias("_x"), F.col(y).alias("_y")).dropna(subset=["_x", "_y"])
+    return forests.groupBy(*keys).cogroup(judged.groupBy(*keys)).applyInPandas(
+        choose, _fields(forests, keys, ("trees", "integer"), ("rmse", "double")))
 
 
 def chosen_steps(forests: DataFrame, chosen: DataFrame, keys: Sequence[str]) -> DataFrame:
     """(keys, border, value_best): the step function of each key's chosen forest."""
-    sizes = [int(c.rsplit("_", 1)[1]) for c in forests.columns if c not in (*keys, "border")]
-    value = F.coalesce(*(F.when(F.col("trees") == s, F.col(_value(s))) for s in sizes))
-    return forests.join(chosen.select(*keys, "trees"), list(keys)).select(*keys, "border", value.alias("value_best"))
+    keys = list(keys)
 
+    def steps(known: pd.DataFrame, choice: pd.DataFrame) -> pd.DataFrame:
+        if known.empty or choice.empty:
+            return pd.DataFrame(columns=[*keys, "border", "value_best"])
+        borders, values = _step_functions(known, [int(choice["trees"].iloc[0])])
+        return pd.DataFrame({**{k: known[k].iloc[0] for k in keys}, "border": borders, "value_best": values[0]})
 
-def forecast_recursively(steps: DataFrame, latest: DataFrame, keys: Sequence[str], value: str, hours: int) -> DataFrame:
-    """(keys, hour, forecast): each forecast is the forest's answer to the one before, from ``latest`` on.
+    choice = chosen.select(*(F.col(c).alias(c) for c in (*keys, "trees")))
+    return forests.groupBy(*keys).cogroup(choice.groupBy(*keys)).applyInPandas(
+        steps, _fields(forests, keys, ("border", "double"), ("value_best", "double")))
 
-    One look-up is the last border below the value, found by partial maxima.
-    """
+
+def forecast_recursively(steps: DataFrame, latest: DataFrame, keys: Sequence[str], value: str, hours: int) -> DataFrame:
+    """(keys, hour, forecast): each forecast is the forest's answer to the one before, from ``latest`` on."""
     keys = list(keys)
-    state, out = latest.select(*keys, F.col(value).alias("forecast")), []
-    for hour in range(1, hours + 1):
-        state = steps.join(state, keys).filter(F.col("border") < F.col("forecast")).groupBy(*keys).agg(
-            F.max_by("value_best", "border").alias("forecast"))
-        out.append(state.select(*keys, F.lit(hour).alias("hour"), "forecast"))
-    return reduce(DataFrame.unionByName, out)
+
+    def follow(known: pd.DataFrame, start: pd.DataFrame) -> pd.DataFrame:
+        if known.empty or start.empty:
+            return pd.DataFrame(columns=[*keys, "hour", "forecast"])
+        known = known.sort_values("border")
+        borders, values = known["border"].to_numpy(), known["value_best"].to_numpy()
+        out = [float(start["_value"].iloc[0])]
+        for _ in range(hours):
+            out.append(float(_answers(borders, values, out[-1])))
+        return pd.DataFrame({**{k: start[k].iloc[0] for k in keys}, "hour": range(1, hours + 1), "forecast": out[1:]})
+
+    start = latest.select(*(F.col(k).alias(k) for k in keys), F.col(value).alias("_value")).dropna(subset=["_value"])
+    return steps.groupBy(*keys).cogroup(start.groupBy(*keys)).applyInPandas(
+        follow, _fields(steps, keys, ("hour", "integer"), ("forecast", "double")))

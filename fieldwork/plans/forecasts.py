@@ -21,9 +21,10 @@ def series_forests(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame
     """(pairs with their part, chosen forest sizes with their errors, the chosen forests' steps)."""
     pairs = SR.next_value_pairs(hourly_table(spark, root))
     split = cut_lineage(spark, ST.ordered_split(pairs, SERIES, ["valid_time"], TRAIN_SHARE))
-    forests = cut_lineage(spark, FO.fit_forests(split.filter("part = 'train'"), SERIES, ["valid_time"], "current", "next"))
+    # Fitting again costs less than storing what all trees have learnt.
+    forests = FO.fit_forests(split.filter("part = 'train'"), SERIES, ["valid_time"], "current", "next")
     chosen = cut_lineage(spark, FO.choose_forests(forests, split.filter("part = 'test'"), SERIES, "current", "next"))
-    return split, chosen, cut_lineage(spark, FO.chosen_steps(forests, chosen, SERIES))
+    return split, chosen, FO.chosen_steps(forests, chosen, SERIES)
 
 
 def series_forest_forecast(spark: SparkSession, root: str, hours: int = FORECAST_HOURS) -> DataFrame:

@@ -101,3 +101,11 @@ def test_forecasts_of_all_series(spark, small_root):
     short = forecasts.series_forecast_review(spark, small_root, 10 ** 6).groupBy("station_code", "variable").agg(
         F.sqrt(F.avg((F.col("actual") - F.col("predicted")) ** 2)).alias("own"), F.first("rmse").alias("rmse")).collect()
     assert all(r.own == pytest.approx(r.rmse) for r in short)
+
+
+def test_what_forests_keep_grows_with_rows_not_trees(spark, series):
+    usable = series.filter("x IS NOT NULL").count()
+    for sizes in ((10,), FO.SIZES):
+        kept = FO.fit_forests(series, ["k"], ["id"], "x", "y", sizes)
+        assert kept.count() == usable and len(kept.columns) == 4
+        assert "Generate" not in kept._jdf.queryExecution().executedPlan().toString()  # no copy of a row per tree
