@@ -2,8 +2,9 @@
 
 Square tiles prune little beyond two or three dimensions.  Here every row joins
 the nearest of a bounded set of pivots.  The rows around it give each row an upper
-bound for its k-th distance, and by the triangle inequality only groups within
-that bound can hold a nearer row.  Groups and the rows that ask them are cut into
+bound for its k-th distance.  Only groups within that bound can hold a nearer row:
+a group lies within its radius (triangle inequality), and on its own pivot's side of
+the plane halfway to any other pivot, which cuts off most groups.  Groups and the rows that ask them are cut into
 parts of bounded size; NumPy ranks one part against another, and only the k best
 of each leave the task.
 """
@@ -31,6 +32,16 @@ def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(total)
 
 
+def least_distances(x: np.ndarray, pivots: np.ndarray, radius: np.ndarray) -> np.ndarray:
+    """For each row of ``x`` and each pivot, a lower bound of the distance to the rows that join the pivot."""
+    away, apart = _distances(x, pivots), _distances(pivots, pivots)
+    own = away.argmin(axis=1)
+    between = apart[own]
+    beyond = (away ** 2 - away[np.arange(len(x)), own][:, None] ** 2) / (2 * np.where(between > 0, between, 1))
+    # Next to a pivot very close to the own one, the plane's place is lost in rounding.
+    return np.maximum(away - radius, np.where(between > 1e-4 * away, beyond, -np.inf))
+
+
 def _matrix(column: pd.Series) -> np.ndarray:
     return np.array(column.tolist(), float).reshape(len(column), -1)
 
@@ -64,7 +75,7 @@ def nearest_rows(spark: SparkSession, rows: DataFrame, id_column: str, columns:
 
     @F.pandas_udf("array<int>")
     def within_reach(x: pd.Series, bound: pd.Series) -> pd.Series:
-        gap = _distances(_matrix(x), pivots) - radius[None, :]
+        gap = least_distances(_matrix(x), pivots, radius)
         return pd.Series([np.flatnonzero(g <= b * (1 + 1e-9) + 1e-9).astype(np.int32) for g, b in zip(gap, bound)])
 
     asking = cut_lineage(spark, points.groupBy("group", "part").applyInPandas(bounded, f"id {kind}, x array<double>, bound double")

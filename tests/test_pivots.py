@@ -25,3 +25,18 @@ def test_fewer_rows_than_neighbours(spark):
     assert [(r.id, r.neighbor) for r in pivots.nearest_rows(spark, rows, "id", ["a"], 5).orderBy("id", "rank").collect()] == [
         (9, 9), (9, 10), (10, 9), (10, 10)]
     assert pivots.nearest_rows(spark, rows.limit(0), "id", ["a"], 5).count() == 0
+
+
+def test_few_groups_are_compared(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(20000, 6))
+    pivots_ = x[:50]
+    away = np.sqrt(((x[:, None] - pivots_) ** 2).sum(axis=2))
+    group = away.argmin(axis=1)
+    radius = np.array([away[group == g, g].max() for g in range(50)])
+    least = pivots.least_distances(x[:300], pivots_, radius)
+    real = np.sqrt(((x[:300, None] - x) ** 2).sum(axis=2))
+    for g in range(50):
+        assert (least[:, g] <= real[:, group == g].min(axis=1) + 1e-9).all()
+    fifth = np.sort(real, axis=1)[:, 4:5]
+    assert (least <= fifth).mean() < 0.5 < (away[:300] - radius <= fifth).mean()
