@@ -1,9 +1,9 @@
 """Geostatistics per day: empirical semivariogram, spherical model fit and
 ordinary kriging onto grid cells.
 
-* Point pairs for the semivariogram come from a tile self-join bounded by
-  the largest distance that can land in a kept bin, so a day is never
-  expanded into all of its pairs beyond that radius.
+* Point pairs for the semivariogram are added up block by block in NumPy;
+  only sums by distance bin leave a task, so a day is never expanded into
+  its pairs.
 * The day's largest distance (which decides the kept bins) is found exactly
   without pairing every point: eight extreme points give a lower bound, and
   only points that could still beat it are paired.
@@ -30,6 +30,9 @@ from fieldwork.operators.local_regression import knn_reduce
 # Lag (bin width) and kriging cell size in degrees.
 LAG = 0.099048
 
+# Points of a key that meet others of it at once.
+BLOCK_POINTS = 1024
+
 
 def _d(ax: str, ay: str, bx: str, by: str) -> F.Column:
     return F.sqrt((F.col(ax) - F.col(bx)) ** 2 + (F.col(ay) - F.col(by)) ** 2)
@@ -68,26 +71,45 @@ def day_diameter(points: DataFrame, key: str = "obs_date") -> DataFrame:
         key, F.greatest(F.col("lb"), F.coalesce(F.col("pair_d"), F.col("lb"))).alias("max_d"))
 
 
-def pairs_within(points: DataFrame, radius: DataFrame, key: str = "obs_date") -> DataFrame:
-    """Unordered pairs of distinct points of the same ``key`` no farther
-    apart than that key's ``radius`` (``key, radius``), by a tile self-join.
-    Tiles are as wide as the radius, so a point is sought in nine of them
-    however far the points spread.
+def binned_pairs(points: DataFrame, key: str = "obs_date", lag: float = LAG) -> DataFrame:
+    """``key, bin, pairs, gamma, h`` over all pairs of points of a key: their number,
+    half the mean squared difference and the mean distance, by distance bin.
 
-    Returns ``key, d, diff2`` (distance and squared value difference).
+    A key's points are dealt into blocks of about :data:`BLOCK_POINTS`.  Every two
+    blocks meet in a group of their own, where NumPy adds up their pairs, so no pair
+    becomes a row and no task holds more than two blocks at once.
     """
-    tiles = points.join(radius, key).withColumn("tx", F.floor(F.col("x") / F.col("radius")).cast("long")) \
-        .withColumn("ty", F.floor(F.col("y") / F.col("radius")).cast("long"))
-    around = F.array(F.lit(-1), F.lit(0), F.lit(1))
-    probe = tiles.withColumn("dx", F.explode(around)).withColumn("dy", F.explode(around)) \
-        .select(key, F.col("pid").alias("pa"), F.col("x").alias("ax"), F.col("y").alias("ay"),
-                F.col("v").alias("va"), "radius", (F.col("tx") + F.col("dx")).alias("tx"),
-                (F.col("ty") + F.col("dy")).alias("ty"))
-    other = tiles.select(key, F.col("pid").alias("pb"), F.col("x").alias("bx"), F.col("y").alias("by"),
-                         F.col("v").alias("vb"), "tx", "ty")
-    j = probe.join(other, [key, "tx", "ty"]).filter(F.col("pa") < F.col("pb"))
-    j = j.withColumn("d", _d("ax", "ay", "bx", "by")).filter(F.col("d") <= F.col("radius"))
-    return j.select(key, "d", ((F.col("va") - F.col("vb")) ** 2).alias("diff2"))
+    blocks = points.groupBy(key).agg(F.ceil(F.count("*") / BLOCK_POINTS).cast("int").alias("_blocks"))
+    dealt = points.join(blocks, key).withColumn("_own", F.pmod(F.xxhash64("pid"), "_blocks").cast("int"))
+    first = dealt.select(key, "x", "y", "v", F.col("_own").alias("_a"), F.explode(F.sequence("_own", F.col("_blocks") - 1)).alias("_b"))
+    second = dealt.select(key, "x", "y", "v", F.explode(F.sequence(F.lit(0), "_own")).alias("_a"), F.col("_own").alias("_b"))
+    # Both sides stem from the same rows; new column identities keep them apart.
+    first, second = (side.select(*[F.col(c).alias(c) for c in side.columns]) for side in (first, second))
+
+    def add_up(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+        if a.empty or b.empty:
+            return pd.DataFrame(columns=[key, "bin", "pairs", "diff2", "distance"])
+        same = a["_a"].iloc[0] == a["_b"].iloc[0]
+        (ax, ay, av), (bx, by, bv) = (side[["x", "y", "v"]].to_numpy(float).T for side in (a, a if same else b))
+        sums = np.zeros((3, 0))
+        for at in range(0, len(ax), 64):
+            some = slice(at, at + 64)
+            d = np.sqrt((ax[some, None] - bx) ** 2 + (ay[some, None] - by) ** 2)
+            diff2 = (av[some, None] - bv) ** 2
+            later = np.arange(len(bx)) > np.arange(at, at + len(d))[:, None] if same else np.ones(d.shape, bool)
+            d, diff2 = d[later], diff2[later]
+            bins = np.floor(d / lag).astype(np.int64)
+            size = max(sums.shape[1], bins.max(initial=-1) + 1)
+            sums = np.pad(sums, ((0, 0), (0, size - sums.shape[1]))) + [np.bincount(bins, w, size) for w in (None, diff2, d)]
+        bins = np.flatnonzero(sums[0])
+        return pd.DataFrame({key: a[key].iloc[0], "bin": bins, "pairs": sums[0, bins].astype(np.int64), "diff2": sums[1, bins], "distance": sums[2, bins]})
+
+    unit = [key, "_a", "_b"]
+    kind = points.schema[key].dataType.simpleString()
+    partial = first.groupBy(*unit).cogroup(second.groupBy(*unit)).applyInPandas(
+        add_up, f"{key} {kind}, bin int, pairs long, diff2 double, distance double")
+    return partial.groupBy(key, "bin").agg(F.sum("pairs").alias("pairs"), (F.sum("diff2") / F.sum("pairs") / 2).alias("gamma"),
+                                           (F.sum("distance") / F.sum("pairs")).alias("h"))
 
 
 def semivariogram(points: DataFrame, key: str = "obs_date", lag: float = LAG) -> DataFrame:
@@ -100,14 +122,7 @@ def semivariogram(points: DataFrame, key: str = "obs_date", lag: float = LAG) ->
     are left out.
     """
     diam = day_diameter(points, key)
-    # A pair in a kept bin has d < (floor(max_d / 2 / lag) + 1) * lag.
-    radius = diam.select(key, "max_d", ((F.floor(F.col("max_d") / 2 / lag) + 1) * lag).alias("radius"))
-    pairs = pairs_within(points, radius.select(key, "radius"), key)
-    binned = pairs.withColumn("bin", F.floor(F.col("d") / lag).cast("int"))
-    out = binned.groupBy(key, "bin").agg(F.count("*").alias("pairs"),
-                                         (F.avg("diff2") / 2).alias("gamma"), F.avg("d").alias("h"))
-    return out.join(radius.select(key, "max_d"), key) \
-        .filter(F.col("bin") * lag <= F.col("max_d") / 2)
+    return binned_pairs(points, key, lag).join(diam, key).filter(F.col("bin") * lag <= F.col("max_d") / 2)
 
 
 def spherical(h: F.Column, rng: F.Column) -> F.Column:

@@ -2,6 +2,9 @@
 the date reload run twice over a table with earlier content."""
 
 import datetime as dt
+import itertools
+import math
+import random
 
 import numpy as np
 import pytest
@@ -109,3 +112,20 @@ def test_snow_at_stations_is_the_surface_at_their_cells(spark, small_root):
     days = {day for day, _, _ in surface}
     assert {(r.station, r.obs_date) for r in got} == {(s, day) for s, cell in cells.items() for day in days if (day, *cell) in surface}
     assert got and all(r.snow_in == pytest.approx(surface[r.obs_date, *cells[r.station]]) for r in got)
+
+
+def test_pairs_are_added_up_block_by_block(spark, monkeypatch):
+    monkeypatch.setattr(GS, "BLOCK_POINTS", 7)
+    rng = random.Random(1)
+    rows = [(day, f"p{i}", rng.random(), rng.random(), float(rng.randint(0, 9))) for day in (1, 2) for i in range(40)]
+    binned = GS.binned_pairs(spark.createDataFrame(rows, "obs_date int, pid string, x double, y double, v double"), lag=0.25)
+    assert "SortMergeJoin" not in binned._jdf.queryExecution().executedPlan().toString().split("FlatMapCoGroups")[0]
+    want = {}
+    for (day, _, ax, ay, av), (other, _, bx, by, bv) in itertools.combinations(rows, 2):
+        if day == other:
+            d = math.sqrt((ax - bx) ** 2 + (ay - by) ** 2)
+            want.setdefault((day, int(d / 0.25)), []).append(((av - bv) ** 2 / 2, d))
+    got = {(r.obs_date, r.bin): (r.pairs, r.gamma, r.h) for r in binned.collect()}
+    assert got.keys() == want.keys()
+    for key, pairs in want.items():
+        assert got[key] == pytest.approx((len(pairs), *(sum(c) / len(pairs) for c in zip(*pairs))))
