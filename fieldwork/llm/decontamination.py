@@ -1,8 +1,9 @@
 """Benchmark passages in documents, found by latent semantic retrieval and then checked word by word.
 
 1. Terms are the benchmark's own words, weighted by their rarity over all texts.
-2. A randomised SVD of TF-IDF passages gives the latent space.  Spark multiplies
-   the passage matrix, task by task; only tables of terms by dimensions travel.
+2. A randomised SVD of the TF-IDF passages of all texts gives the latent space.
+   Spark multiplies the passage matrix, task by task; only tables of terms by
+   dimensions travel.
 3. Every text is read in overlapping windows of several widths.  Windows that
    hold some of an item's telling words are compared with all items by cosine.
 4. A candidate counts if the longest common subsequence covers most of the item
@@ -35,6 +36,8 @@ from fieldwork.session import cut_lineage
 PART_CELLS = 1 << 24
 #: Words of the passages that the latent space is fitted on.
 PASSAGE_WORDS = 32
+#: Passages that are stored and multiplied together; a cell of their table has a number of 16 bits.
+TABLE_PASSAGES = 32
 
 
 @dataclass(frozen=True)
@@ -42,8 +45,7 @@ class LeakRule:
     """When a stretch of text counts as a benchmark item.
 
     An item of fewer than ``min_words`` words is too short to recognise once it is
-    changed, so it counts only where all its words stand in a row.  ``sample_documents`` bounds the texts that the latent space is
-    fitted on; every text is searched.
+    changed, so it counts only where all its words stand in a row.
     """
 
     min_words: int = 8
@@ -53,7 +55,6 @@ class LeakRule:
     answer_share: float = 0.25
     answer_common: float = 0.5
     telling_words: int = 3
-    sample_documents: int = 20_000
 
 
 def _word_hashes(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -140,29 +141,65 @@ def _read_benchmark(benchmark: DataFrame, id_column: str, text_column: str, rule
         yield _part(held, rule)
 
 
-def _weigh_terms(bench: Benchmark, docs: DataFrame, rule: LeakRule) -> None:
-    """Inverse document frequency over all texts; an item's rarest words are its telling ones.
+def _chunks(first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """(start, end of the text) of every ``size`` consecutive words of each text."""
+    chunks = -(-np.diff(first) // size)
+    return np.repeat(first[:-1], chunks) + ranges(np.zeros(len(chunks), np.int64), chunks) * size, np.repeat(first[1:], chunks)
 
-    They are so many that ``telling_words`` of them are left when all words that a leak may lack are among them.
+
+def _passage_tables(term: np.ndarray, first: np.ndarray, terms: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(terms, cells) of every few passages that hold any term.
+
+    They make a table of passages by the terms that stand in them; ``cells`` has each word's place in it, row by row.
     """
-    terms = bench.terms
+    inside = np.flatnonzero(term >= 0)
+    passage = np.searchsorted(_chunks(first, PASSAGE_WORDS)[0], inside, side="right")
+    table, row = np.divmod(np.cumsum(np.diff(passage, prepend=0) > 0) - 1, TABLE_PASSAGES)
+    used, column = np.unique(table * terms + term[inside], return_inverse=True)
+    tables = np.arange(table[-1] + 2 if len(table) else 1)
+    start, word = np.searchsorted(used, tables * terms), np.searchsorted(table, tables)
+    cell = (row * np.diff(start)[table] + column - start[table]).astype(np.uint16)
+    used = (used % terms).astype(np.int32)
+    for i in tables[:-1]:
+        yield used[start[i]:start[i + 1]], cell[word[i]:word[i + 1]]
+
+
+def _read_texts(spark: SparkSession, bench: Benchmark, docs: DataFrame) -> tuple[np.ndarray, DataFrame]:
+    """(number of texts that hold each term, and of all texts; the passage tables of all texts), from one reading."""
+    terms = len(bench.terms)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(terms) + 1)
+        def rows(slices, sums, own, cells) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([slices, sums, own, cells], ["slice", "sums", "terms", "cells"])
+
+        counts = np.zeros(terms + 1)
         for batch in batches:
             for block in blocks(batch.column(0)):
                 hashes, first = _word_hashes(block)
                 term = bench.term_of(hashes)
                 row = np.repeat(np.arange(block.rows), np.diff(first))[term >= 0]
-                pair = np.sort(row * len(terms) + term[term >= 0])
+                pair = np.sort(row * terms + term[term >= 0])
                 pair = pair[np.diff(pair, prepend=-1) > 0]
-                counts[:-1] += np.bincount(pair % len(terms), minlength=len(terms))
+                counts[:-1] += np.bincount(pair % terms, minlength=terms)
                 counts[-1] += block.rows
-        yield partial_table(counts)
+                if tables := [(own.tobytes(), cells.tobytes()) for own, cells in _passage_tables(term, first, terms)]:
+                    yield rows(pa.nulls(len(tables), pa.int64()), pa.nulls(len(tables), pa.binary()),
+                               *(pa.array(column, pa.binary()) for column in zip(*tables)))
+        part = partial_table(counts)
+        yield rows(*part.columns, *[pa.nulls(part.num_rows, pa.binary())] * 2)
+
+    read = cut_lineage(spark, docs.select("text").mapInArrow(run, f"{SCHEMA}, terms binary, cells binary"))
+    counts = summed_table(read.filter("slice IS NOT NULL").select("slice", "sums"), (terms + 1,))
+    return counts, read.filter("slice IS NULL").select("terms", "cells")
+
 
-    counts = summed_table(docs.select("text").mapInArrow(run, SCHEMA), (len(terms) + 1,))
+def _weigh_terms(bench: Benchmark, counts: np.ndarray, rule: LeakRule) -> None:
+    """Inverse document frequency over all texts; an item's rarest words are its telling ones.
+
+    They are so many that ``telling_words`` of them are left when all words that a leak may lack are among them.
+    """
     bench.weight = np.log((counts[-1] + 1) / (counts[:-1] + 1)) + 0.1
-    bench.telling = np.zeros(len(terms), bool)
+    bench.telling = np.zeros(len(bench.terms), bool)
     for item in bench.items:
         own = bench.term_of(item)
         lacking = int(len(own) * (1 - rule.common) + 1e-9)
@@ -176,40 +213,9 @@ def _weighted(bench: Benchmark, term: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return own, value / max(1e-9, np.linalg.norm(value))
 
 
-def _chunks(first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """(start, end of the text) of every ``size`` consecutive words of each text."""
-    chunks = -(-np.diff(first) // size)
-    return np.repeat(first[:-1], chunks) + ranges(np.zeros(len(chunks), np.int64), chunks) * size, np.repeat(first[1:], chunks)
-
-
-def _passages(bench: Benchmark, block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """(terms, weights) of consecutive passages that hold any term, word by word; a passage's weights have length one."""
-    hashes, first = _word_hashes(block)
-    start, end = _chunks(first, PASSAGE_WORDS)
-    place = start[:, None] + np.arange(PASSAGE_WORDS)
-    term = np.append(bench.term_of(hashes), -1)[np.where(place < end[:, None], place, -1)]
-    term = term[(term >= 0).any(axis=1)]
-    weight = np.where(term >= 0, bench.weight[term], 0)
-    square = (weight ** 2).sum(axis=1)
-    for apart in range(1, PASSAGE_WORDS):  # a term that stands there twice counts as one of twice the weight
-        square += 2 * ((term[:, apart:] == term[:, :-apart]) * weight[:, apart:] ** 2).sum(axis=1)
-    return term.astype(np.int32), (weight / np.sqrt(square)[:, None]).astype(np.float32)
-
-
-def _fit_space(spark: SparkSession, bench: Benchmark, docs: DataFrame, rule: LeakRule) -> None:
-    """Randomised SVD: repeated products with the passage matrix, each one Spark job."""
-    ids = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rule.sample_documents).distinct()
-    sample = docs.join(F.broadcast(ids), "doc_id").repartition(spark.sparkContext.defaultParallelism, "doc_id").select("text")
-
-    def sparse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in blocks(batch.column(0)):
-                terms, values = _passages(bench, block)
-                at = range(0, len(terms), 4096)
-                yield pa.RecordBatch.from_arrays([pa.array([x[a:a + 4096].tobytes() for a in at], pa.binary()) for x in (terms, values)],
-                                                 ["terms", "values"])
-
-    passages = cut_lineage(spark, sample.mapInArrow(sparse, "terms binary, values binary"))
+def _fit_space(spark: SparkSession, bench: Benchmark, passages: DataFrame, rule: LeakRule) -> None:
+    """Randomised SVD: repeated products with the matrix of all passages, each one Spark job."""
+    weight = bench.weight.astype(np.float32)
     own = [_weighted(bench, bench.term_of(item)) for item in bench.items]
     size = min(rule.dimensions, len(bench.terms))
     basis = np.linalg.qr(np.random.default_rng(5).normal(size=(len(bench.terms), size)))[0].astype(np.float32)
@@ -217,22 +223,18 @@ def _fit_space(spark: SparkSession, bench: Benchmark, docs: DataFrame, rule: Lea
         shared = spark.sparkContext.broadcast(basis)
 
         def multiply(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            basis = shared.value
-            total = np.zeros(basis.shape)
+            basis, total = shared.value * weight[:, None], np.zeros(shared.value.shape, np.float32)
             for batch in batches:
-                for terms, values in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                    t, v = (np.frombuffer(x, kind).reshape(-1, PASSAGE_WORDS) for x, kind in ((terms, np.int32), (values, np.float32)))
-                    latent = np.zeros((len(t), basis.shape[1]), np.float32)
-                    for k in range(PASSAGE_WORDS):
-                        latent += v[:, k, None] * basis[t[:, k]]
-                    passage, word = np.nonzero(t >= 0)
-                    term, weight = t[passage, word], v[passage, word]
-                    for k in range(basis.shape[1]):
-                        total[:, k] += np.bincount(term, weight * latent[passage, k], len(total))
-            yield partial_table(total)
+                for terms, cells in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                    own, cell = np.frombuffer(terms, np.int32), np.frombuffer(cells, np.uint16)
+                    rows = int(cell[-1]) // len(own) + 1
+                    table = np.bincount(cell, minlength=rows * len(own)).astype(np.float32).reshape(rows, -1)
+                    square = (table * table) @ (weight[own] ** 2)  # a passage's weights have length one
+                    total[own] += table.T @ (table @ basis[own] / square[:, None])
+            yield partial_table(total * weight[:, None])
 
         product = summed_table(passages.mapInArrow(multiply, SCHEMA), basis.shape)
-        # The items themselves belong to the space; together they weigh as much as the sample.
+        # The items themselves belong to the space; together they weigh as much as all texts.
         items = np.zeros(basis.shape)
         for term, value in own:
             items[term] += np.outer(value, value @ basis[term])
@@ -344,8 +346,9 @@ def _prepared(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, rule:
     """Each part of the benchmark with the latent space of ``docs`` (doc_id, text), ready for every task."""
     for bench in _read_benchmark(benchmark, item_column, item_text_column, rule):
         if bench.items:
-            _weigh_terms(bench, docs, rule)
-            _fit_space(spark, bench, docs, rule)
+            counts, passages = _read_texts(spark, bench, docs)
+            _weigh_terms(bench, counts, rule)
+            _fit_space(spark, bench, passages, rule)
         yield spark.sparkContext.broadcast(bench)
 
 

@@ -1,6 +1,8 @@
 import re
+from collections import Counter
 
-from fieldwork.llm.decontamination import common_words, find_leaks, without_leaks
+from fieldwork.llm import decontamination
+from fieldwork.llm.decontamination import LeakRule, common_words, find_leaks, without_leaks
 from fieldwork.llm.html_text import visible_text
 from fieldwork.llm.license_scan import PHRASES, scan_licenses
 
@@ -78,6 +80,28 @@ def test_a_leak_is_found_without_its_rarest_words(spark, documents, prose):
     assert {r.doc_id for r in find_leaks(spark, documents(texts), benchmark).collect()} == {20, 21}
 
 
+def test_the_latent_space_learns_from_the_passages_of_all_texts(spark, documents):
+    item = [f"w{i}" for i in range(12)]
+    texts = [f"w{i % 7} other w{i % 5} w{i % 7}" for i in range(20_400)] + ["other", None, " ".join(["w3", *["x"] * 31, *["x"] * 32, "w4", "w5"])]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    bench, = decontamination._read_benchmark(benchmark, "item_id", "text", LeakRule())
+    term = dict(zip(item, bench.term_of(bench.items[0]).tolist()))
+    counts, passages = decontamination._read_texts(spark, bench, documents(texts).fillna("", "text"))
+    want, holding = Counter(), Counter()
+    for words in ((text or "").split() for text in texts):
+        holding.update({term[w] for w in words if w in term})
+        for at in range(0, len(words), 32):
+            if own := sorted(term[w] for w in words[at:at + 32] if w in term):
+                want[tuple(own)] += 1
+    found = Counter()
+    for own, cells in passages.collect():
+        own, cells = np.frombuffer(own, np.int32), np.frombuffer(cells, np.uint16)
+        for row in range(cells[-1] // len(own) + 1):
+            found[tuple(sorted(own[cells[cells // len(own) == row] % len(own)].tolist()))] += 1
+    assert found == want and sum(found.values()) == 20_402
+    assert counts.tolist() == [holding[t] for t in range(len(item))] + [len(texts)]
+
+
 def test_page_layout():
     page = """<head><title>t</title></head><h1>A &amp; B</h1><p>One <b>two</b>\nthree<p>Next<br>line
       <ul><li>a<li>b<ol><li>c<li>d</ol></ul><table><tr><th>Name<th>Qty<tr><td>fig, dried<td>12</table>
