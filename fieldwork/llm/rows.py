@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldwork.session import cut_lineage, scratch_path
@@ -28,8 +28,9 @@ def with_row_key(spark: SparkSession, table: DataFrame, name: str = "row_key") -
         path = scratch_path(spark, "rows")
         table.write.parquet(path)
         return with_row_key(spark, spark.read.parquet(path), name)
-    numbers = [(path, i * ROWS_PER_FILE) for i, path in enumerate(sorted(r.path for r in files.collect()))]
-    numbered = spark.createDataFrame(numbers, "_path string, _from long")
+    # One row per file.  Numbered by Spark's own operators: rows sent from here would start a second set of Python workers.
+    place = F.row_number().over(Window.orderBy("path")) - 1
+    numbered = cut_lineage(spark, files.select(F.col("path").alias("_path"), (place * F.lit(ROWS_PER_FILE)).alias("_from")))
     return table.select("*", F.col("_metadata.file_path").alias("_path"), F.col("_metadata.row_index").alias("_place")) \
         .join(F.broadcast(numbered), "_path").withColumn(name, F.col("_from") + F.col("_place")).drop("_path", "_from", "_place")
 

@@ -17,3 +17,9 @@ def test_rows_without_the_keys(spark):
     for wanted in ("id % 5 = 0", "id < 0", "id >= 0"):
         left = without_keys(spark, table, table.filter(wanted).select("id"), "id")
         assert left.count() == table.filter(f"NOT coalesce({wanted}, false)").count() and left.columns == ["id", "text"]
+
+
+def test_row_keys_are_made_without_rows_from_python(spark, tmp_path, monkeypatch):
+    spark.range(100).repartition(3).write.parquet(f"{tmp_path}/t")
+    monkeypatch.setattr(type(spark), "createDataFrame", None)
+    assert with_row_key(spark, spark.read.parquet(f"{tmp_path}/t")).select("row_key").distinct().count() == 100
