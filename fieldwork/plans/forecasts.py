@@ -9,7 +9,7 @@ from fieldwork.operators import forests as FO
 from fieldwork.operators import series as SR
 from fieldwork.operators import stats as ST
 from fieldwork.plans.weather import hourly_table
-from fieldwork.session import cut_lineage
+from fieldwork.session import cut_lineage, store_table
 
 SERIES = ["station_code", "variable"]
 FORECAST_HOURS = 5
@@ -20,7 +20,7 @@ TRAIN_SHARE = 0.7
 def series_forests(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(pairs with their part, chosen forest sizes with their errors, the chosen forests' steps)."""
     pairs = SR.next_value_pairs(hourly_table(spark, root))
-    split = cut_lineage(spark, ST.ordered_split(pairs, SERIES, ["valid_time"], TRAIN_SHARE))
+    split = store_table(spark, ST.ordered_split(pairs, SERIES, ["valid_time"], TRAIN_SHARE))
     # Fitting again costs less than storing what all trees have learnt.
     forests = FO.fit_forests(split.filter("part = 'train'"), SERIES, ["valid_time"], "current", "next")
     chosen = cut_lineage(spark, FO.choose_forests(forests, split.filter("part = 'test'"), SERIES, "current", "next"))

@@ -109,3 +109,8 @@ def test_what_forests_keep_grows_with_rows_not_trees(spark, series):
         kept = FO.fit_forests(series, ["k"], ["id"], "x", "y", sizes)
         assert kept.count() == usable and len(kept.columns) == 4
         assert "Generate" not in kept._jdf.queryExecution().executedPlan().toString()  # no copy of a row per tree
+
+
+def test_pairs_of_all_series_are_stored_by_column(spark, small_root):
+    pairs, _, _ = forecasts.series_forests(spark, small_root)
+    assert pairs.inputFiles()
